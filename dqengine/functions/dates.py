@@ -76,33 +76,25 @@ def checked_date(y: Column, m: Column, d: Column) -> Column:
     return F.to_date(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")))
 
 
-def _grp(s: Column, regex: str, i: int) -> Column:
-    return F.regexp_extract(s, regex, i)
-
-
-def _int(s: Column, regex: str, i: int) -> Column:
-    return _grp(s, regex, i).try_cast("int")
-
-
-_W = r"([\p{L}\p{M}]+)"
-# yyyy-MM-dd, yyyy/MM/dd
-_RE_YMD = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})$"
-# dd/MM/yyyy, MM/dd/yyyy, dd-MM-yyyy, MM-dd-yyyy, d.M.yyyy, M.d.yyyy (day-first tried first)
-_RE_DMY = r"^(\d{1,2})([-/.])(\d{1,2})\2(\d{4})$"
-# M/d/yy with the year pivot 69
-_RE_MDY2 = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-# yyyyMMdd
-_RE_COMPACT = r"^(\d{4})(\d{1,2})(\d{1,2})$"
-# d-MMM-yyyy, d/MMM/yyyy, d-MMMM-yyyy, d/MMMM/yyyy
-_RE_D_W_Y = rf"^(\d{{1,2}})([-/]){_W}\2(\d{{4}})$"
-# MMM-d-yyyy, MMM/d/yyyy, MMMM-d-yyyy (no MMMM/d/yyyy)
-_RE_W_D_Y = rf"^{_W}([-/])(\d{{1,2}})\2(\d{{4}})$"
-# MMMM d yyyy, MMM d, yyyy, MMMM d, yyyy, MMM d yyyy
-_RE_W_SP = rf"^{_W}\s+(\d{{1,2}}),?\s+(\d{{4}})$"
-# d MMM yyyy, d MMMM yyyy
-_RE_SP_W = rf"^(\d{{1,2}})\s+{_W}\s+(\d{{4}})$"
-# MMM-yyyy, MMMM-yyyy (extended list only)
-_RE_W_Y = rf"^{_W}-(\d{{4}})$"
+_W = r"[\p{L}\p{M}]+"
+# Layout shapes; a value matches at most one of them.
+_SHAPE_YMD = r"^\d{4}([-/])\d{1,2}\1\d{1,2}$"                 # yyyy-MM-dd, yyyy/MM/dd
+_SHAPE_DMY = r"^\d{1,2}([-/.])\d{1,2}\1\d{4}$"                # dd/MM/yyyy, MM/dd/yyyy, dd-MM-yyyy, MM-dd-yyyy, d.M.yyyy, M.d.yyyy
+_SHAPE_MDY2 = r"^\d{1,2}/\d{1,2}/\d{2}$"                      # M/d/yy
+_SHAPE_COMPACT = r"^\d{6,8}$"                                 # yyyyMMdd
+_SHAPE_D_W_Y = rf"^\d{{1,2}}([-/]){_W}\1\d{{4}}$"             # d-MMM-yyyy, d/MMM/yyyy, d-MMMM-yyyy, d/MMMM/yyyy
+_SHAPE_W_D_Y = rf"^{_W}([-/])\d{{1,2}}\1\d{{4}}$"             # MMM-d-yyyy, MMM/d/yyyy, MMMM-d-yyyy
+_SHAPE_W_SP = rf"^{_W}\s+\d{{1,2}},?\s+\d{{4}}$"              # MMMM d yyyy, MMM d, yyyy, MMMM d, yyyy, MMM d yyyy
+_SHAPE_SP_W = rf"^\d{{1,2}}\s+{_W}\s+\d{{4}}$"                # d MMM yyyy, d MMMM yyyy
+_SHAPE_W_Y = rf"^{_W}-\d{{4}}$"                               # MMM-yyyy, MMMM-yyyy (extended list)
+
+
+def _nums(s: Column) -> Column:
+    return F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
+
+
+def _n(nums: Column, i: int) -> Column:
+    return F.try_element_at(nums, F.lit(i + 1)).try_cast("int")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -111,36 +103,53 @@ def parse_date(c: Column | str) -> Column:
     Layouts in priority order: yyyy-MM-dd, dd/MM/yyyy, MM/dd/yyyy, yyyy/MM/dd, dd-MM-yyyy, MM-dd-yyyy,
     d-MMM-yyyy, d/MMM/yyyy, MMM-d-yyyy, MMM/d/yyyy, d-MMMM-yyyy, d/MMMM/yyyy, MMMM-d-yyyy, MMMM d yyyy,
     d MMM yyyy, d MMMM yyyy, MMM d, yyyy, MMMM d, yyyy, yyyyMMdd, d.M.yyyy, M.d.yyyy, MMM d yyyy, M/d/yy.
-    Case is ignored; French and Spanish month words count as English ones.
+    Case is ignored; French and Spanish month words count as English ones. The value's shape picks its
+    layout family; digit groups are read with one regular expression.
     """
     s = F.col(c) if isinstance(c, str) else c
-    ymd = checked_date(_int(s, _RE_YMD, 1), _int(s, _RE_YMD, 3), _int(s, _RE_YMD, 4))
-    a, b, y = _int(s, _RE_DMY, 1), _int(s, _RE_DMY, 3), _int(s, _RE_DMY, 4)
-    dmy = F.coalesce(checked_date(y, b, a), checked_date(y, a, b))
-    yy = _int(s, _RE_MDY2, 3)
-    mdy2 = checked_date(F.when(yy >= 69, yy + 1900).otherwise(yy + 2000), _int(s, _RE_MDY2, 1), _int(s, _RE_MDY2, 2))
-    compact = checked_date(_int(s, _RE_COMPACT, 1), _int(s, _RE_COMPACT, 2), _int(s, _RE_COMPACT, 3))
-    d_w_y = checked_date(_int(s, _RE_D_W_Y, 4), month_number(_grp(s, _RE_D_W_Y, 3)), _int(s, _RE_D_W_Y, 1))
-    w_sep = _grp(s, _RE_W_D_Y, 2)
-    w_kinds = F.when(w_sep == "/", month_number(_grp(s, _RE_W_D_Y, 1), ("abbr",))).otherwise(
-        month_number(_grp(s, _RE_W_D_Y, 1)))
-    w_d_y = checked_date(_int(s, _RE_W_D_Y, 4), w_kinds, _int(s, _RE_W_D_Y, 3))
-    w_sp = checked_date(_int(s, _RE_W_SP, 3), month_number(_grp(s, _RE_W_SP, 1)), _int(s, _RE_W_SP, 2))
-    sp_w = checked_date(_int(s, _RE_SP_W, 3), month_number(_grp(s, _RE_SP_W, 2)), _int(s, _RE_SP_W, 1))
-    return F.coalesce(ymd, dmy, mdy2, compact, d_w_y, w_d_y, w_sp, sp_w)
+    nums = _nums(s)
+    n0, n1, n2 = _n(nums, 0), _n(nums, 1), _n(nums, 2)
+    word = F.regexp_extract(s, _W, 0)
+    any_month = month_number(word)
+    w_sep = F.substring(s, F.length(word) + 1, 1)
+    w_d_y_month = F.when(w_sep == "/", month_number(word, ("abbr",))).otherwise(any_month)
+    length = F.length(s)
+    compact_m = F.when(length >= 7, F.substring(s, 5, 2)).otherwise(F.substring(s, 5, 1)).try_cast("int")
+    compact_d = F.when(length == 8, F.substring(s, 7, 2)).when(length == 7, F.substring(s, 7, 1)) \
+        .otherwise(F.substring(s, 6, 1)).try_cast("int")
+    is_ymd, is_dmy, is_mdy2 = s.rlike(_SHAPE_YMD), s.rlike(_SHAPE_DMY), s.rlike(_SHAPE_MDY2)
+    is_compact, is_dwy, is_wdy = s.rlike(_SHAPE_COMPACT), s.rlike(_SHAPE_D_W_Y), s.rlike(_SHAPE_W_D_Y)
+    is_wsp, is_spw = s.rlike(_SHAPE_W_SP), s.rlike(_SHAPE_SP_W)
+    y = (F.when(is_ymd, n0).when(is_dmy, n2).when(is_mdy2, F.when(n2 >= 69, n2 + 1900).otherwise(n2 + 2000))
+         .when(is_compact, F.substring(s, 1, 4).try_cast("int")).when(is_dwy | is_wdy | is_wsp | is_spw, n1))
+    m = (F.when(is_ymd, n1).when(is_dmy, n1).when(is_mdy2, n0).when(is_compact, compact_m)
+         .when(is_wdy, w_d_y_month).when(is_dwy | is_wsp | is_spw, any_month))
+    d = (F.when(is_ymd, n2).when(is_dmy, n0).when(is_mdy2, n1).when(is_compact, compact_d)
+         .when(is_dwy | is_wdy | is_wsp | is_spw, n0))
+    month_first = F.when(is_dmy, checked_date(n2, n0, n1))
+    return F.coalesce(checked_date(y, m, d), month_first)
 
 
 def parse_date_extended(c: Column | str) -> Column:
     """parse_date, then month-year text (MMM-yyyy or MMMM-yyyy) as the first day of that month."""
     s = F.col(c) if isinstance(c, str) else c
-    month_year = checked_date(_int(s, _RE_W_Y, 2), month_number(_grp(s, _RE_W_Y, 1)), F.lit(1))
+    word = F.regexp_extract(s, _W, 0)
+    month_year = F.when(s.rlike(_SHAPE_W_Y), checked_date(_n(_nums(s), 0), month_number(word), F.lit(1)))
     return F.coalesce(parse_date(s), month_year)
 
 
 # Lenient date-time layouts: yyyy-M-d, yyyy/M/d, d-M-yyyy, d/M/yyyy, M-d-yyyy, M/d/yyyy, then with ' H:m:s'
-# (yyyy-M-d, yyyy/M/d, d/M/yyyy, d-M-yyyy) or 'T' H:m:s (yyyy-M-d); each optionally with a UTC offset.
-_RE_DT = (r"^(\d{4}|\d{1,2})([-/])(\d{1,2})\2(\d{4}|\d{1,2})"
-          r"(?:([ T])(\d{1,2}):(\d{1,2}):(\d{1,2}))?(Z|[+-]\d{2}:?\d{2})?$")
+# (yyyy-M-d, yyyy/M/d, d/M/yyyy, d-M-yyyy) or 'T' H:m:s (yyyy-M-d); the date-time layouts also with a
+# trailing UTC offset (Z, +hh:mm or +hhmm).
+_DT_YEAR_FIRST = r"^\d{4}([-/])\d{1,2}\1\d{1,2}"
+_DT_YEAR_LAST = r"^\d{1,2}([-/])\d{1,2}\1\d{4}"
+_DT_TIME = r"\d{1,2}:\d{1,2}:\d{1,2}"
+_DT_TZ = r"(Z|[+-]\d{2}:?\d{2})"
+_SHAPE_DT_DATE_YF = rf"{_DT_YEAR_FIRST}$"
+_SHAPE_DT_DATE_YL = rf"{_DT_YEAR_LAST}$"
+_SHAPE_DT_SPACE_YF = rf"{_DT_YEAR_FIRST} {_DT_TIME}{_DT_TZ}?$"
+_SHAPE_DT_SPACE_YL = rf"{_DT_YEAR_LAST} {_DT_TIME}{_DT_TZ}?$"
+_SHAPE_DT_T = rf"^\d{{4}}-\d{{1,2}}-\d{{1,2}}T{_DT_TIME}{_DT_TZ}?$"
 
 
 def _offset_seconds(tz: Column) -> Column:
@@ -154,18 +163,19 @@ def _offset_seconds(tz: Column) -> Column:
 def parse_datetime_lenient(c: Column | str) -> Column:
     """Parse date or date-time text with a fixed layout list (day-month before month-day) into a UTC TIMESTAMP."""
     s = F.col(c) if isinstance(c, str) else c
-    g1, sep, g3, g4 = _grp(s, _RE_DT, 1), _grp(s, _RE_DT, 2), _int(s, _RE_DT, 3), _grp(s, _RE_DT, 4)
-    tsep = _grp(s, _RE_DT, 5)
-    hh, mi, ss = _int(s, _RE_DT, 6), _int(s, _RE_DT, 7), _int(s, _RE_DT, 8)
-    tz = _grp(s, _RE_DT, 9)
-    has_time = tsep != ""
-    year_first = (F.length(g1) == 4) & (F.length(g4) <= 2)
-    year_last = (F.length(g1) <= 2) & (F.length(g4) == 4)
-    a, d4 = g1.try_cast("int"), g4.try_cast("int")
-    ymd = F.when(year_first & ((tsep != "T") | (sep == "-")), checked_date(a, g3, d4))
-    dmy = F.when(year_last & (tsep != "T"), checked_date(d4, g3, a))
-    mdy = F.when(year_last & ~has_time, checked_date(d4, a, g3))
-    day = F.coalesce(ymd, dmy, mdy)
+    only_date = s.rlike(_SHAPE_DT_DATE_YF) | s.rlike(_SHAPE_DT_DATE_YL)
+    spaced = s.rlike(_SHAPE_DT_SPACE_YF) | s.rlike(_SHAPE_DT_SPACE_YL)
+    iso_t = s.rlike(_SHAPE_DT_T)
+    nums = _nums(s)
+    n0, n1, n2 = _n(nums, 0), _n(nums, 1), _n(nums, 2)
+    hh, mi, ss = _n(nums, 3), _n(nums, 4), _n(nums, 5)
+    year_first = F.length(F.try_element_at(nums, F.lit(1))) == 4
+    day_first = checked_date(n2, n1, n0)
+    ymd = checked_date(n0, n1, n2)
+    day = (F.when(only_date, F.when(year_first, ymd).otherwise(F.coalesce(day_first, checked_date(n2, n0, n1))))
+           .when(spaced | iso_t, F.when(year_first, ymd).otherwise(day_first)))
+    has_time = spaced | iso_t
+    tz = F.when(has_time, F.regexp_extract(s, _DT_TZ + "$", 1)).otherwise(F.lit(""))
     time_ok = ~has_time | (hh.between(0, 23) & mi.between(0, 59) & ss.between(0, 59))
     tz_ok = (tz == "") | (tz == "Z") | (F.regexp_replace(tz, r"[^0-9]", "").try_cast("int") <= 2359)
     secs = (F.unix_date(day).cast("long") * 86400

@@ -11,9 +11,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that lands in fewer input partitions than the cluster has cores.
+
+    Large tables are split by the file reader into many partitions and pass through untouched; a table
+    stored as one or two big row groups would otherwise run its row-local work on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` below base_dir as it is."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
