@@ -106,10 +106,22 @@ def parse_date(c: Column | str) -> Column:
     Case is ignored; French and Spanish month words count as English ones. The value's shape picks its
     layout family; digit groups are read with one regular expression.
     """
-    s = F.col(c) if isinstance(c, str) else c
-    nums = _nums(s)
+    col = F.col(c) if isinstance(c, str) else c
+    return _bind(col, _parse_date_bound)
+
+
+def _bind(col: Column, body) -> Column:
+    """Evaluate body(s, nums, word) with the digit groups and first word of s computed once.
+
+    A one-element lambda binds the shared pieces, so the regular expressions run once per value and the
+    expression stays small however many layouts refer to them.
+    """
+    packed = F.array(F.struct(col.alias("s"), _nums(col).alias("nums"), F.regexp_extract(col, _W, 0).alias("word")))
+    return F.when(col.isNotNull(), F.transform(packed, lambda b: body(b["s"], b["nums"], b["word"]))[0])
+
+
+def _parse_date_bound(s: Column, nums: Column, word: Column) -> Column:
     n0, n1, n2 = _n(nums, 0), _n(nums, 1), _n(nums, 2)
-    word = F.regexp_extract(s, _W, 0)
     any_month = month_number(word)
     w_sep = F.substring(s, F.length(word) + 1, 1)
     w_d_y_month = F.when(w_sep == "/", month_number(word, ("abbr",))).otherwise(any_month)
@@ -132,10 +144,13 @@ def parse_date(c: Column | str) -> Column:
 
 def parse_date_extended(c: Column | str) -> Column:
     """parse_date, then month-year text (MMM-yyyy or MMMM-yyyy) as the first day of that month."""
-    s = F.col(c) if isinstance(c, str) else c
-    word = F.regexp_extract(s, _W, 0)
-    month_year = F.when(s.rlike(_SHAPE_W_Y), checked_date(_n(_nums(s), 0), month_number(word), F.lit(1)))
-    return F.coalesce(parse_date(s), month_year)
+    col = F.col(c) if isinstance(c, str) else c
+
+    def body(s, nums, word):
+        month_year = F.when(s.rlike(_SHAPE_W_Y), checked_date(_n(nums, 0), month_number(word), F.lit(1)))
+        return F.coalesce(_parse_date_bound(s, nums, word), month_year)
+
+    return _bind(col, body)
 
 
 # Lenient date-time layouts: yyyy-M-d, yyyy/M/d, d-M-yyyy, d/M/yyyy, M-d-yyyy, M/d/yyyy, then with ' H:m:s'
@@ -162,11 +177,14 @@ def _offset_seconds(tz: Column) -> Column:
 
 def parse_datetime_lenient(c: Column | str) -> Column:
     """Parse date or date-time text with a fixed layout list (day-month before month-day) into a UTC TIMESTAMP."""
-    s = F.col(c) if isinstance(c, str) else c
+    col = F.col(c) if isinstance(c, str) else c
+    return _bind(col, _parse_datetime_bound)
+
+
+def _parse_datetime_bound(s: Column, nums: Column, word: Column) -> Column:
     only_date = s.rlike(_SHAPE_DT_DATE_YF) | s.rlike(_SHAPE_DT_DATE_YL)
     spaced = s.rlike(_SHAPE_DT_SPACE_YF) | s.rlike(_SHAPE_DT_SPACE_YL)
     iso_t = s.rlike(_SHAPE_DT_T)
-    nums = _nums(s)
     n0, n1, n2 = _n(nums, 0), _n(nums, 1), _n(nums, 2)
     hh, mi, ss = _n(nums, 3), _n(nums, 4), _n(nums, 5)
     year_first = F.length(F.try_element_at(nums, F.lit(1))) == 4

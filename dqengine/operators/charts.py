@@ -144,3 +144,8 @@ def scatter(df: DataFrame, x: str, y: str) -> DataFrame:
 def scatter_sample(df: DataFrame, x: str, y: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of scatter pairs, each kept with probability fraction; same seed, same sample."""
     return scatter(df, x, y).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def with_day_positions(daily: DataFrame) -> DataFrame:
+    """Positions 1..n of a daily series in day order (one row per day, so the series is small)."""
+    return daily.withColumn("pos", F.row_number().over(Window.orderBy("day")).cast("int"))

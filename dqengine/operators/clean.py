@@ -219,6 +219,30 @@ PRICE_WORDS = ("price", "cost", "amount", "value", "salary", "revenue", "total",
                "wage", "income", "earnings")
 
 
+def convert_dates_and_prices(df: DataFrame, date_cols: list[str], price_cols: list[str]) -> tuple[DataFrame, list, list]:
+    """Parse date and money columns in one projection and count parses in one pass.
+
+    The converted rows are persisted together with a presence flag per converted column, so the parse
+    runs once per row: the statistics aggregation and every later step read the persisted rows.
+    """
+    conv = df.select(*[parse_date(q(c)).alias(c) if c in date_cols else parse_money(q(c)).alias(c) if c in price_cols
+                       else q(c) for c in df.columns],
+                     *[q(c).isNotNull().alias(f"_had{i}") for i, c in enumerate(date_cols + price_cols)])
+    conv = conv.persist(StorageLevel.MEMORY_AND_DISK)
+    both = date_cols + price_cols
+    dates, prices = [], []
+    if both:
+        row = conv.agg(*[F.count_if(F.col(f"_had{i}")).alias(f"_n{i}") for i in range(len(both))],
+                       *[F.count(q(c)).alias(f"_p{i}") for i, c in enumerate(both)]).first()
+        for i, c in enumerate(both):
+            n, p = int(row[f"_n{i}"]), int(row[f"_p{i}"])
+            if c in date_cols:
+                dates.append({"column_name": c, "non_null": n, "parsed": p, "parse_rate": round(100.0 * p / n, 1) if n else 0.0})
+            else:
+                prices.append({"column_name": c, "non_null": n, "parsed": p, "failed": n - p})
+    return conv.drop(*[f"_had{i}" for i in range(len(both))]), dates, prices
+
+
 def price_columns(df: DataFrame) -> list[str]:
     return [c for c in string_columns(df) if any(w in c.lower() for w in PRICE_WORDS)]
 

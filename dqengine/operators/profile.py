@@ -163,28 +163,31 @@ def infer_storage_types(df: DataFrame) -> DataFrame:
     return one_row_to_long(row, per, names, {"datatype": "string", "non_numeric": "bigint"})
 
 
+def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """(column_name, value, n): every distinct non-null value of every column as text, with its count.
+
+    Value tests then run once per distinct value and are weighted by n, so repeated values cost nothing
+    and the test expression appears once in the plan whatever the number of columns.
+    """
+    return long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def semantic_types(df: DataFrame, date_min: float = 75.0, number_min: float = 85.0, max_categories: int = 30,
                    max_category_len: int = 60) -> DataFrame:
     """Chart type per column from its text values: date, numeric, categorical or text (whole table)."""
-    names = df.columns
-    aggs = []
-    for i, c in enumerate(names):
-        v = as_text(df, c)
-        aggs += [F.count(v).alias(f"_n{i}"), F.count_if(parse_datetime_lenient(v).isNotNull()).alias(f"_dt{i}"),
-                 F.count_if(parse_number_lenient(v).isNotNull()).alias(f"_nu{i}"),
-                 F.max(F.length(v)).alias(f"_len{i}")]
-    row = df.agg(*aggs)
-    per = {}
-    for i, c in enumerate(names):
-        n = F.col(f"_n{i}")
-        per[c] = {"n": n, "date_pct": F.when(n > 0, F.col(f"_dt{i}") * 100.0 / n).otherwise(0.0),
-                  "number_pct": F.when(n > 0, F.col(f"_nu{i}") * 100.0 / n).otherwise(0.0),
-                  "max_len": F.col(f"_len{i}")}
-    stats = one_row_to_long(row, per, names, {"n": "bigint", "date_pct": "double", "number_pct": "double",
-                                              "max_len": "int"})
-    counts = long_values(df).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    out = stats.join(counts, "column_name", "left").withColumn("distinct_count",
-                                                               F.coalesce("distinct_count", F.lit(0)).cast("bigint"))
+    vc = value_counts(df)
+    is_date = parse_datetime_lenient(F.col("value")).isNotNull()
+    is_num = parse_number_lenient(F.col("value")).isNotNull()
+    stats = vc.groupBy("column_name").agg(
+        F.sum("n").alias("n"), F.sum(F.when(is_date, F.col("n")).otherwise(0)).alias("_dt"),
+        F.sum(F.when(is_num, F.col("n")).otherwise(0)).alias("_nu"), F.max(F.length("value")).alias("max_len"),
+        F.count(F.lit(1)).alias("distinct_count"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    out = names.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "max_len",
+        F.when(F.col("n") > 0, F.col("_dt") * 100.0 / F.col("n")).otherwise(0.0).alias("date_pct"),
+        F.when(F.col("n") > 0, F.col("_nu") * 100.0 / F.col("n")).otherwise(0.0).alias("number_pct"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
     kind = (F.when((F.col("n") > 0) & (F.col("date_pct") >= date_min), "date")
             .when(F.col("number_pct") >= number_min, "numeric")
             .when((F.col("distinct_count") <= max_categories) & (F.col("max_len") <= max_category_len), "categorical")
@@ -200,28 +203,31 @@ def name_says_date(column_name: str) -> bool:
     return any(n == kw or n.startswith(kw + "_") or n.endswith("_" + kw) or f"_{kw}_" in n for kw in DATE_NAME_WORDS)
 
 
+def _weighted(cond):
+    return F.sum(F.when(cond, F.col("n")).otherwise(0))
+
+
 def date_column_detect(df: DataFrame) -> DataFrame:
     """Which text columns hold dates, from the name and the share of date-like values (whole columns)."""
-    names = df.columns
-    strings = set(string_columns(df))
-    aggs = [F.lit(1).alias("_one")]
-    for i, c in enumerate(names):
-        if c in strings:
-            v = q(c)
-            digits, month = v.rlike(DATE_DIGITS_RE), v.rlike(DATE_MONTH_RE)
-            aggs += [F.count(v).alias(f"_n{i}"), F.count_if(digits | month).alias(f"_any{i}"),
-                     F.count_if(v.rlike(PLAIN_NUMBER_RE)).alias(f"_num{i}"), F.count_if(digits).alias(f"_dg{i}"),
-                     F.count_if(month).alias(f"_mo{i}")]
-    row = df.agg(*aggs[1:]) if len(aggs) > 1 else df.limit(1).select(F.lit(1).alias("_one"))
-    per = {}
-    for i, c in enumerate(names):
+    strings = string_columns(df)
+    vc = value_counts(df, strings)
+    v = F.col("value")
+    digits, month = v.rlike(DATE_DIGITS_RE), v.rlike(DATE_MONTH_RE)
+    stats = vc.groupBy("column_name").agg(F.sum("n").alias("_n"), _weighted(digits | month).alias("_any"),
+                                          _weighted(v.rlike(PLAIN_NUMBER_RE)).alias("_num"),
+                                          _weighted(digits).alias("_dg"), _weighted(month).alias("_mo")).collect()
+    by = {r["column_name"]: r for r in stats}
+    rows = []
+    for c in df.columns:
         if c not in strings:
-            per[c] = {"is_date": F.lit(False)}
+            rows.append((c, False))
             continue
-        n = F.col(f"_n{i}")
+        r = by.get(c)
+        n = r["_n"] if r else 0
         if name_says_date(c):
-            per[c] = {"is_date": F.col(f"_any{i}") > 0}
+            rows.append((c, bool(r and r["_any"] > 0)))
+        elif n == 0 or r["_num"] * 2 > n:
+            rows.append((c, False))
         else:
-            per[c] = {"is_date": F.when((n == 0) | (F.col(f"_num{i}") * 2 > n), F.lit(False))
-                      .otherwise((F.col(f"_dg{i}") > n * 0.4) | (F.col(f"_mo{i}") > n * 0.4))}
-    return one_row_to_long(row, per, names, {"is_date": "boolean"})
+            rows.append((c, bool(r["_dg"] > n * 0.4 or r["_mo"] > n * 0.4)))
+    return df.sparkSession.createDataFrame(rows, "column_name string, is_date boolean")
