@@ -12,7 +12,31 @@ from dqengine.operators import clean as K
 from dqengine.operators import compare as CMP
 from dqengine.operators import profile as P
 from dqengine.operators.columns import q
-from dqengine.plans.common import CUSTOMERS, ORDERS, PRODUCTS, load_table, one_row, output_dir, read_table
+from dqengine.plans.common import (CUSTOMER_COLUMNS, CUSTOMERS, ORDER_COLUMNS, ORDER_TEXT, ORDERS, PRODUCTS, load_table,
+                                   loaded_sql, one_row, output_dir, read_table)
+
+_LOADED_ORDERS = loaded_sql("shop_orders", ORDER_COLUMNS, ORDER_TEXT)
+_LOADED_CUSTOMERS = loaded_sql("shop_customers", CUSTOMER_COLUMNS, CUSTOMER_COLUMNS)
+
+# Reference SQL (DuckDB, tables as views under their names).
+DISTINCT_LOADED_ORDERS_SQL = f"SELECT DISTINCT * FROM ({_LOADED_ORDERS})"
+
+HALF_FILLED_CUSTOMERS_SQL = f"""
+SELECT * FROM ({_LOADED_CUSTOMERS}) WHERE {" + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in CUSTOMER_COLUMNS)} >= 3
+"""
+
+ORDER_COLUMN_FILL_SQL = f"""
+WITH t AS ({_LOADED_ORDERS}),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS n FROM t" for c in ORDER_COLUMNS)})
+SELECT column_name, non_null, non_null >= greatest(1, CAST(floor(n * 0.3) AS BIGINT)) AS kept FROM c
+"""
+
+NEGATIVES_REPAIRED_SQL = """
+SELECT order_id, ingested_at, CASE WHEN quantity < 0 THEN NULL ELSE quantity END AS quantity,
+       CASE WHEN unit_price < 0 THEN -unit_price ELSE unit_price END AS unit_price,
+       CASE WHEN total_amount < 0 THEN -total_amount ELSE total_amount END AS total_amount
+FROM shop_orders
+"""
 
 
 def _distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:

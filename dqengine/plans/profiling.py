@@ -10,10 +10,31 @@ from dqengine.operators import impute as I
 from dqengine.operators import profile as P
 from dqengine.operators.catalog import column_records
 from dqengine.operators.columns import as_text
-from dqengine.plans.common import CUSTOMERS, ORDERS, PRODUCTS, load_table, output_dir, read_table
+from dqengine.plans.common import (CUSTOMERS, ORDER_COLUMNS, ORDER_TEXT, ORDERS, PRODUCTS, load_table, loaded_sql,
+                                   output_dir, read_table)
 
 NUMERIC = ["quantity", "unit_price", "total_amount"]
 
+_LOADED_ORDERS = loaded_sql("shop_orders", ORDER_COLUMNS, ORDER_TEXT)
+_NULLS = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(*) AS n FROM t"
+                            for c in ORDER_COLUMNS)
+
+# Reference SQL (DuckDB, tables as views under their names).
+NULLS_AFTER_LOAD_SQL = f"""
+WITH t AS ({_LOADED_ORDERS}), c AS ({_NULLS}), s AS (SELECT sum(null_count) AS total FROM c)
+SELECT column_name, null_count, round_even(100.0 * null_count / n, 2) AS null_pct, s.total AS total_nulls
+FROM c, s WHERE null_count > 0
+"""
+
+NUMERIC_SPREAD_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS null_count,
+       round_even(avg({c}), 4) AS mean, round_even(stddev_samp({c}), 4) AS std, round_even(min({c}), 4) AS min,
+       round_even(max({c}), 4) AS max, round_even(quantile_cont({c}, 0.5), 4) AS median,
+       round_even(quantile_cont({c}, 0.05), 4) AS p5, round_even(quantile_cont({c}, 0.25), 4) AS p25,
+       round_even(quantile_cont({c}, 0.75), 4) AS p75, round_even(quantile_cont({c}, 0.95), 4) AS p95,
+       count_if({c} < 0) AS negative_count, count_if({c} = 0) AS zero_count
+FROM shop_orders""" for c in NUMERIC)
+
 
 def normalize_null_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order table as loaded: text trimmed, leading apostrophes removed, null tokens as NULL."""

@@ -9,11 +9,33 @@ from pyspark.sql import functions as F
 from dqengine.functions.dates import parse_date
 from dqengine.functions.nulls import normalize_text
 from dqengine.operators import rules as R
-from dqengine.plans.common import ORDERS, load_table, output_dir, read_table
+from dqengine.plans.common import ORDER_COLUMNS, ORDER_TEXT, ORDERS, load_table, loaded_sql, output_dir, read_table
 
 NUMERIC = ["quantity", "unit_price", "total_amount"]
 FIXED_COLUMNS = ["order_id", "ingested_at", "quantity", "unit_price", "total_amount"]
 
+_LOADED_ORDERS = loaded_sql("shop_orders", ORDER_COLUMNS, ORDER_TEXT)
+
+# Reference SQL (DuckDB, tables as views under their names).
+IQR_FENCES_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{c}' AS c, CAST({c} AS DOUBLE) AS v FROM shop_orders WHERE {c} IS NOT NULL" for c in NUMERIC)}),
+q AS (SELECT c, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM v GROUP BY c),
+f AS (SELECT c, q1 - 3 * (q3 - q1) AS lo, q3 + 3 * (q3 - q1) AS hi FROM q WHERE n >= 10 AND q3 - q1 <> 0),
+k AS (SELECT f.c, f.lo, f.hi, count_if(v.v < f.lo) AS lo_v, count_if(v.v > f.hi) AS hi_v FROM f JOIN v ON v.c = f.c
+      GROUP BY f.c, f.lo, f.hi)
+SELECT c AS column_name, 'low' AS bound, lo AS fence, lo_v AS violations FROM k WHERE lo_v > 0
+UNION ALL
+SELECT c, 'high', hi, hi_v FROM k WHERE hi_v > 0
+"""
+
+REQUIRED_AND_IDENTIFIER_SQL = f"""
+WITH t AS ({_LOADED_ORDERS})
+{" UNION ALL ".join(f"SELECT '{c}' AS column_name, '{role}' AS role, count(*) - count({c}) AS missing, "
+                    + (f"count(*) - count({c}) = 0" if role == "required" else "true") + " AS passed FROM t"
+                    for c, role in [("customer_name", "required"), ("product", "required"), ("quantity", "required"),
+                                    ("order_date", "required"), ("order_id", "identifier"), ("customer_id", "identifier")])}
+"""
+
 
 def order_rules(spark: SparkSession, base_dir: str) -> list[R.Rule]:
     return R.rules_from_table(read_table(spark, base_dir, "quality_rules"))
