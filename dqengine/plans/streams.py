@@ -41,9 +41,13 @@ def stream_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cell_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changed cells per column between the latest order versions and their stream-cleaned rows."""
-    latest = CAT.latest_versions(read_table(spark, base_dir, ORDERS), "order_id", "ingested_at")
-    cleaned = stream_clean_orders(spark, base_dir).dropDuplicates()
+    """Changed cells per column between the latest order versions and their stream-cleaned rows.
+
+    The stream cleaning is row-local, so its rows are computed here with the same function in batch.
+    """
+    orders = read_table(spark, base_dir, ORDERS)
+    latest = CAT.latest_versions(orders, "order_id", "ingested_at")
+    cleaned = S.clean_orders_rows(orders).dropDuplicates()
     after = cleaned.join(latest.select("order_id", "ingested_at"), ["order_id", "ingested_at"], "left_semi")
     cols = ["customer_id", "customer_name", "email", "order_date", "delivery_date", "status"]
     return CMP.cell_diff(latest, after, "order_id", cols, 5)
