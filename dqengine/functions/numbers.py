@@ -58,3 +58,12 @@ def is_plain_integer(c: Column | str) -> Column:
 def round_half_up(x: Column, digits: int) -> Column:
     """Round half away from zero (as printf-style fixed-point rounding of a decimal)."""
     return F.round(x, digits)
+
+
+def round_nice(x: Column | str) -> Column:
+    """Display rounding: 0 decimals from 100, 1 from 10, else 2, half up; non-finite values show as 0."""
+    v = _col(x).cast("double")
+    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+    a = F.abs(v)
+    k = F.when(a >= 100, 1.0).when(a >= 10, 10.0).otherwise(100.0)
+    return F.when(finite, F.floor(v * k + 0.5) / k).otherwise(F.lit(0.0))
