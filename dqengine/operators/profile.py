@@ -30,6 +30,10 @@ def distinct_and_samples(df: DataFrame, k: int, cols: list[str] | None = None) -
     return counts.join(samples, "column_name", "full")
 
 
+# Column types that get numeric range, mean and negative counts in a profile.
+STAT_TYPES = ("bigint", "double")
+
+
 def profile(df: DataFrame, level: str = "basic") -> DataFrame:
     """Per-column profile: dtype, nulls, null %, distinct count, samples; numeric range, mean, negatives.
 
@@ -40,9 +44,10 @@ def profile(df: DataFrame, level: str = "basic") -> DataFrame:
     k, mean_digits = (8, 4) if basic else (5, 2)
     names = df.columns
     aggs = [F.count(F.lit(1)).alias("_n")]
+    stat_cols = {c for c in names if dtype_name(df, c) in STAT_TYPES}
     for i, c in enumerate(names):
         aggs.append(F.count_if(q(c).isNull()).alias(f"_z{i}"))
-        if is_numeric(df, c):
+        if c in stat_cols:
             aggs += [F.min(q(c)).cast("double").alias(f"_lo{i}"), F.max(q(c)).cast("double").alias(f"_hi{i}"),
                      F.avg(q(c)).alias(f"_av{i}"), F.count_if(q(c) < 0).alias(f"_ng{i}")]
     row = df.agg(*aggs)
@@ -50,7 +55,7 @@ def profile(df: DataFrame, level: str = "basic") -> DataFrame:
     for i, c in enumerate(names):
         e = {"dtype": F.lit(dtype_name(df, c)), "null_count": F.col(f"_z{i}"),
              "null_pct": _pct(F.col(f"_z{i}"), F.col("_n"), 1)}
-        if is_numeric(df, c):
+        if c in stat_cols:
             e.update({"min": F.col(f"_lo{i}"), "max": F.col(f"_hi{i}"),
                       "mean": F.bround(F.col(f"_av{i}"), mean_digits), "negative_count": F.col(f"_ng{i}")})
         per[c] = e
