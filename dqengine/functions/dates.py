@@ -205,3 +205,14 @@ def _parse_datetime_bound(s: Column, nums: Column, word: Column) -> Column:
 # Date-like tests used to decide whether a text column holds dates.
 DATE_DIGITS_RE = r"\d{1,4}[/-]\d{1,2}[/-]\d{2,4}"
 DATE_MONTH_RE = r"(?i)(?<![\p{L}\p{N}_])(" + "|".join(MONTH_ABBR) + r")(?![\p{L}\p{N}_])"
+
+
+def date_layout(c: Column | str) -> Column:
+    """Name of the layout family a date text has: iso, numeric_day_or_month_first, two_digit_year, compact,
+    day_word_year, word_day_year, word_year or other (NULL for NULL)."""
+    s = F.col(c) if isinstance(c, str) else c
+    return (F.when(s.isNull(), F.lit(None)).when(s.rlike(_SHAPE_YMD), "iso")
+            .when(s.rlike(_SHAPE_DMY), "numeric_day_or_month_first").when(s.rlike(_SHAPE_MDY2), "two_digit_year")
+            .when(s.rlike(_SHAPE_COMPACT), "compact").when(s.rlike(_SHAPE_D_W_Y) | s.rlike(_SHAPE_SP_W), "day_word_year")
+            .when(s.rlike(_SHAPE_W_D_Y) | s.rlike(_SHAPE_W_SP), "word_day_year").when(s.rlike(_SHAPE_W_Y), "word_year")
+            .otherwise("other"))

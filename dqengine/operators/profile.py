@@ -236,3 +236,16 @@ def date_column_detect(df: DataFrame) -> DataFrame:
         else:
             rows.append((c, bool(r["_dg"] > n * 0.4 or r["_mo"] > n * 0.4)))
     return df.sparkSession.createDataFrame(rows, "column_name string, is_date boolean")
+
+
+def date_layout_mix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per date column and layout family: values (repeats count) and how many of them parse as dates.
+
+    Classification and parsing run once per distinct value; counts are weighted by repeats.
+    """
+    from dqengine.functions.dates import date_layout, parse_date
+    vc = value_counts(df, cols)
+    tagged = vc.select("column_name", "n", date_layout(F.col("value")).alias("layout"),
+                       parse_date(F.col("value")).isNotNull().alias("ok"))
+    return tagged.groupBy("column_name", "layout").agg(F.sum("n").alias("values"),
+                                                       F.sum(F.when(F.col("ok"), F.col("n")).otherwise(0)).alias("parsed"))

@@ -113,3 +113,8 @@ def column_catalog_write(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("processed").alias("status"), F.current_timestamp().alias("updated_at"))
     dataset.write.parquet(f"{out}/dataset")
     return rows
+
+
+def date_layout_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix of date layouts in the order and delivery dates of the loaded order table, with parse counts."""
+    return P.date_layout_mix(load_table(spark, base_dir, ORDERS), ["order_date", "delivery_date"])

@@ -90,3 +90,18 @@ def test_cell_diff_counts_changes(spark):
     b = spark.createDataFrame([("k1", "X", dt.date(2024, 1, 1)), ("k2", None, dt.date(2024, 1, 2))], "k string, s string, d date")
     got = {r["column_name"]: (r["changed"], r["examples"]) for r in CMP.cell_diff(a, b, "k", ["s", "d"]).collect()}
     assert got == {"s": (1, ["k1"]), "d": (1, ["k2"])}
+
+
+def test_key_conflicts(spark):
+    from dqengine.operators.enrich import key_conflicts
+    df = spark.createDataFrame([("c1", "Paris", "A"), ("C1 ", "Lyon", "A"), ("c2", "Nice", None), ("c2", "Nice", "B"),
+                                ("c3", "Metz", "A"), ("c3", "Metz", "A"), (None, "X", "Y")], "id string, city string, seg string")
+    got = {r["key"]: (r["distinct_rows"], r["conflicting_columns"]) for r in key_conflicts(df, "id").collect()}
+    assert got == {"c1": (2, ["city"]), "c2": (2, ["seg"])}
+
+
+def test_date_layout_mix(spark):
+    df = spark.createDataFrame([("2024-01-05",), ("2024-13-05",), ("05/01/2024",), ("Jan 5, 2024",), ("TBD",), (None,)],
+                               "d string")
+    got = {(r["layout"]): (r["values"], r["parsed"]) for r in P.date_layout_mix(df, ["d"]).collect()}
+    assert got == {"iso": (2, 1), "numeric_day_or_month_first": (1, 1), "word_day_year": (1, 1), "other": (1, 0)}
