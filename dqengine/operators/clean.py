@@ -67,33 +67,30 @@ class BasicCleanReport:
 def clean_basic(df: DataFrame, row_share: float = 0.5, col_share: float = 0.3) -> tuple[DataFrame, BasicCleanReport]:
     """Drop empty rows, empty columns, duplicate rows, sparse rows, then sparse columns.
 
-    Two fused aggregations decide everything: one over the input (row count, all-null rows, non-null
-    cells per column) and one over the de-duplicated rows (count, rows passing the sparse-row test and
-    their non-null cells per column). The de-duplicated rows are persisted between the two passes so the
-    duplicate-removal shuffle runs once.
+    Identical rows are grouped once with their multiplicity (map-side pre-aggregation, one shuffle) and
+    persisted. Every step's counts follow from one small aggregation of those distinct rows by their
+    number of filled cells (at most columns + 1 result rows): all-null rows are the bucket with no filled
+    cell, an all-null column has no filled cell in any bucket, and because dropped columns are entirely
+    NULL a row's filled cells over the kept columns equal its filled cells over all columns.
     """
     names = df.columns
-    first = df.agg(F.count(F.lit(1)).alias("_n"),
-                   F.count_if(_non_null_count(names) == 0).alias("_empty"),
-                   *[F.count(q(c)).alias(f"_c{i}") for i, c in enumerate(names)]).first()
-    rep = BasicCleanReport(rows_in=first["_n"], cols_in=len(names))
-    rep.rows_after_empty = first["_n"] - first["_empty"]
-    kept = [c for i, c in enumerate(names) if first[f"_c{i}"] > 0]
-    empty_cols = [c for c in names if c not in kept]
+    grouped = (df.groupBy(*[q(c) for c in names]).agg(F.count(F.lit(1)).alias("_mult"))
+               .withColumn("_nn", _non_null_count(names)).persist(StorageLevel.MEMORY_AND_DISK))
+    buckets = grouped.groupBy("_nn").agg(F.sum("_mult").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                                         *[F.count(q(c)).alias(f"_c{i}") for i, c in enumerate(names)]).collect()
+    rep = BasicCleanReport(rows_in=int(sum(b["_rows"] for b in buckets)), cols_in=len(names))
+    rep.rows_after_empty = rep.rows_in - int(sum(b["_rows"] for b in buckets if b["_nn"] == 0))
+    kept = [c for i, c in enumerate(names) if sum(b[f"_c{i}"] for b in buckets) > 0]
     rep.cols_after_empty = len(kept)
-    deduped = drop_empty_rows(df).select(*[q(c) for c in kept]).dropDuplicates()
-    deduped = deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    rep.rows_after_dedup = int(sum(b["_distinct"] for b in buckets if b["_nn"] > 0))
     need_row = row_threshold(len(kept), row_share)
-    keep_row = _non_null_count(kept) >= need_row
-    second = deduped.agg(F.count(F.lit(1)).alias("_n"), F.count_if(keep_row).alias("_k"),
-                         *[F.count_if(keep_row & q(c).isNotNull()).alias(f"_c{i}") for i, c in enumerate(kept)]).first()
-    rep.rows_after_dedup = second["_n"]
-    rep.rows_out = second["_k"]
+    full = [b for b in buckets if b["_nn"] >= need_row]
+    rep.rows_out = int(sum(b["_distinct"] for b in full))
     need_col = max(1, int(rep.rows_out * col_share))
-    final_cols = [c for i, c in enumerate(kept) if second[f"_c{i}"] >= need_col]
+    final_cols = [c for i, c in enumerate(names) if c in kept and sum(b[f"_c{i}"] for b in full) >= need_col]
     rep.cols_out = len(final_cols)
-    rep.dropped_columns = sorted(empty_cols + [c for c in kept if c not in final_cols])
-    cleaned = deduped.where(keep_row).select(*[q(c) for c in final_cols])
+    rep.dropped_columns = sorted(c for c in names if c not in final_cols)
+    cleaned = grouped.where(F.col("_nn") >= need_row).select(*[q(c) for c in final_cols])
     return cleaned, rep
 
 
