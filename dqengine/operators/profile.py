@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dqengine.functions.dates import DATE_DIGITS_RE, DATE_MONTH_RE, parse_datetime_lenient
 from dqengine.functions.numbers import PLAIN_NUMBER_RE, is_plain_integer, parse_number_lenient
+from dqengine.operators.quantiles import exact_percentiles
 from dqengine.operators.columns import (as_text, dtype_name, is_numeric, long_values, numeric_columns,
                                         one_row_to_long, q, string_columns, top_k_per_group)
 
@@ -78,17 +79,18 @@ def profile_rich(df: DataFrame, cols: list[str] | None = None, approx: bool = Fa
                  accuracy: int = 10000) -> DataFrame:
     """Spread and percentile statistics of numeric columns, all doubles rounded half-even to 4 decimals.
 
-    Percentiles are exact with linear interpolation at position (n-1)p; the exact aggregate keeps a
-    value->count map per column, so for unbounded-cardinality columns use approx=True, which uses a
-    fixed-size quantile sketch (rank error 1/accuracy) and returns unrounded values.
+    Percentiles are exact with linear interpolation at position (n-1)p, found from a range-partitioned
+    frequency table (bounded memory per task); approx=True uses a fixed-size quantile sketch instead
+    (rank error 1/accuracy, one pass) and returns unrounded values.
     """
     cols = cols if cols is not None else numeric_columns(df)
     probs = [0.5, 0.05, 0.25, 0.75, 0.95]
+    exact = {} if approx else exact_percentiles(df, cols, probs)
     aggs = []
     for i, c in enumerate(cols):
         v = q(c).cast("double")
         pct = (F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), accuracy) if approx
-               else F.percentile(v, F.array(*[F.lit(p) for p in probs])))
+               else F.array(*[F.lit(x).cast("double") for x in exact[c][1]]))
         aggs += [F.count(v).alias(f"_nn{i}"), F.count_if(v.isNull()).alias(f"_z{i}"), F.avg(v).alias(f"_av{i}"),
                  F.stddev_samp(v).alias(f"_sd{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"),
                  pct.alias(f"_p{i}"), F.count_if(v < 0).alias(f"_ng{i}"), F.count_if(v == 0).alias(f"_zc{i}")]

@@ -105,3 +105,22 @@ def test_date_layout_mix(spark):
                                "d string")
     got = {(r["layout"]): (r["values"], r["parsed"]) for r in P.date_layout_mix(df, ["d"]).collect()}
     assert got == {"iso": (2, 1), "numeric_day_or_month_first": (1, 1), "word_day_year": (1, 1), "other": (1, 0)}
+
+
+def test_exact_percentiles_match_numpy_with_a_hot_value(spark):
+    import random
+
+    import numpy as np
+
+    from dqengine.operators.quantiles import exact_modes, exact_percentiles
+    rnd = random.Random(7)
+    a = [rnd.randint(-50, 50) * 1.5 for _ in range(3000)] + [7.0] * 1500
+    b = [rnd.random() for _ in range(4499)] + [None]
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b double").repartition(6)
+    probs = [0.05, 0.25, 0.5, 0.75, 0.95]
+    got = exact_percentiles(df, ["a", "b"], probs)
+    for c, vals in (("a", a), ("b", [x for x in b if x is not None])):
+        n, qs = got[c]
+        assert n == len(vals)
+        assert np.allclose(qs, np.percentile(np.array(vals), [p * 100 for p in probs], method="linear"), rtol=0, atol=1e-9)
+    assert exact_modes(df, ["a"]) == {"a": 7.0}
