@@ -124,3 +124,17 @@ def test_exact_percentiles_match_numpy_with_a_hot_value(spark):
         assert n == len(vals)
         assert np.allclose(qs, np.percentile(np.array(vals), [p * 100 for p in probs], method="linear"), rtol=0, atol=1e-9)
     assert exact_modes(df, ["a"]) == {"a": 7.0}
+
+
+def test_enrich_with_a_hot_key_equals_plain_join(spark):
+    from dqengine.operators.enrich import enrich
+    # Made-up orders where one customer holds a third of the rows.
+    main = spark.createDataFrame([(i, "C7" if i % 3 == 0 else f"C{i % 50}", None if i % 5 == 0 else "x") for i in range(3000)]
+                                 + [(9999, None, None)], "id int, cust string, name string")
+    ref = spark.createDataFrame([(f"c{i} ", f"N{i}", "gold") for i in range(50)] + [("C7", "Dup", "silver")],
+                                "cust string, name string, seg string")
+    split, _, shared = enrich(main, ref, ["cust"], split_hot=True)
+    plain, _, _ = enrich(main, ref, ["cust"], split_hot=False)
+    a = sorted(tuple(r) for r in split.collect())
+    b = sorted(tuple(r) for r in plain.collect())
+    assert a == b and len(a) == 3001 + 1040
