@@ -31,15 +31,19 @@ def dtype_name(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 
 
-def as_text(df: DataFrame, name: str) -> Column:
-    """A column rendered as text: numbers as Spark prints them, timestamps as yyyy-MM-dd HH:mm:ss (UTC)."""
+def as_text(df: DataFrame, name: str, seconds: bool = False) -> Column:
+    """A column rendered as text without loss: numbers as Spark prints them, timestamps with their fraction
+    (or as yyyy-MM-dd HH:mm:ss in the session time zone when seconds=True)."""
     dt = df.schema[name].dataType.simpleString()
-    if dt == "timestamp":
+    if dt == "timestamp" and seconds:
         return F.date_format(q(name), "yyyy-MM-dd HH:mm:ss")
     if dt == "string":
         return q(name)
     if dt.startswith(("array", "map", "struct")):
         return F.to_json(q(name))
+    if dt in ("double", "float"):
+        # -0.0 and 0.0 are the same number; render both as 0.0.
+        return F.when(q(name) == 0, F.lit(0.0)).otherwise(q(name)).cast("string")
     return q(name).cast("string")
 
 

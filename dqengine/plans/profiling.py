@@ -89,7 +89,7 @@ def infer_storage_types(spark: SparkSession, base_dir: str) -> DataFrame:
 def semantic_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart type of every order column, from its values read as text."""
     raw = read_table(spark, base_dir, ORDERS)
-    text = normalize_nulls(raw.select(*[as_text(raw, c).alias(c) for c in raw.columns]))
+    text = normalize_nulls(raw.select(*[as_text(raw, c, seconds=True).alias(c) for c in raw.columns]))
     return P.semantic_types(text)
 
 
