@@ -177,3 +177,110 @@ def test_category_model_holdout_accuracy(spark, sf001):
     labelled = df.where("category IS NOT NULL").join(labels, df.category == labels.raw).withColumn("label", labels.canonical)
     _, accuracy = L.train_category_model(labelled, "label", "order_id")
     assert accuracy >= 0.9
+
+
+def test_storage_types_brute_force(spark, sf001):
+    got = {(r["table_name"], r["column_name"]): (r["datatype"], r["non_numeric"])
+           for r in profiling.infer_storage_types(spark, sf001).collect()}
+    number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    integer = re.compile(r"[+-]?\d+")
+    for table in ("shop_orders", "shop_customers"):
+        df = pd.read_parquet(os.path.join(sf001, f"{table}.parquet"))
+        for c in df.columns:
+            if df[c].dtype != object:
+                continue
+            vals = [v for v in (norm(x) for x in df[c]) if v is not None]
+            non_num = sum(1 for v in vals if not number.fullmatch(v))
+            if not vals:
+                kind = "string"
+            elif all(integer.fullmatch(v) and -2 ** 63 <= int(v) < 2 ** 63 for v in vals):
+                kind = "bigint"
+            elif non_num == 0:
+                kind = "double"
+            else:
+                kind = "string"
+            assert got[(table, c)] == (kind, non_num), c
+
+
+def test_date_column_detect_brute_force(spark, sf001):
+    got = {(r["table_name"], r["column_name"]): r["is_date"] for r in profiling.date_column_detect(spark, sf001).collect()}
+    digits = re.compile(r"\d{1,4}[/-]\d{1,2}[/-]\d{2,4}")
+    month = re.compile(r"(?i)(?<![^\W_])(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)(?![^\W_])")
+    number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    for table in ("shop_orders", "shop_customers"):
+        df = pd.read_parquet(os.path.join(sf001, f"{table}.parquet"))
+        for c in df.columns:
+            if df[c].dtype != object:
+                assert got[(table, c)] is False
+                continue
+            vals = [v for v in (norm(x) for x in df[c]) if v is not None]
+            name = c.lower()
+            by_name = any(name == k or name.startswith(k + "_") or name.endswith("_" + k) or f"_{k}_" in name
+                          for k in ("date", "timestamp", "birthday"))
+            if by_name:
+                expect = any(digits.search(v) or month.search(v) for v in vals)
+            elif not vals or sum(1 for v in vals if number.fullmatch(v)) > len(vals) / 2:
+                expect = False
+            else:
+                expect = (sum(1 for v in vals if digits.search(v)) > 0.4 * len(vals)
+                          or sum(1 for v in vals if month.search(v)) > 0.4 * len(vals))
+            assert got[(table, c)] == expect, (table, c)
+
+
+def test_value_mapping_brute_force(spark, sf001):
+    orders = _orders_pd(sf001)
+    maps = pd.read_parquet(os.path.join(sf001, "value_mappings.parquet"))
+    valid = {}
+    for _, m in maps.iterrows():
+        c, raw, mv = m["column_name"], m["raw_value"].strip(), m["mapped_value"]
+        if c == "order_date":
+            ok = bool(re.fullmatch(r"\d{4}-\d{2}-\d{2}", mv)) and real(int(mv[:4]), int(mv[5:7]), int(mv[8:])) is not None
+        elif c == "list_price":
+            ok = bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", mv))
+        else:
+            ok = len(mv) > 0
+        if ok:
+            key = (c, raw)
+            valid[key] = min(valid.get(key, mv), mv)
+    got = [tuple(r) for r in cleaning.apply_value_mapping(spark, sf001).collect()]
+    expect = []
+    for _, o in orders.iterrows():
+        od, lp, cat, st = (norm(o[c]) for c in ("order_date", "list_price", "category", "status"))
+        d = None if od is None else (dt.date.fromisoformat(valid[("order_date", od)]) if ("order_date", od) in valid
+                                     else parse_date_py(unicodedata.normalize("NFC", od)))
+        p = None if lp is None else (float(valid[("list_price", lp)]) if ("list_price", lp) in valid else money(lp))
+        cat = None if cat is None else valid.get(("category", cat), cat)
+        st = None if st is None else valid.get(("status", st), st)
+        expect.append((o["order_id"], d, p, cat, st))
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(((g[0], g[2], g[3], g[4], g[5]) for g in got), key=key) == sorted(expect, key=key)
+
+
+def test_delivery_before_order_brute_force(spark, sf001):
+    df = _orders_pd(sf001)
+    expect = []
+    for _, o in df.iterrows():
+        a, b = norm(o["order_date"]), norm(o["delivery_date"])
+        da = parse_date_py(unicodedata.normalize("NFC", a)) if a else None
+        db = parse_date_py(unicodedata.normalize("NFC", b)) if b else None
+        if da and db and db < da:
+            expect.append((o["order_id"], (da - db).days))
+    got = [(r["order_id"], r["days_early"]) for r in validation.delivery_before_order(spark, sf001).collect()]
+    assert sorted(got) == sorted(expect)
+
+
+def test_clean_text_columns_brute_force(spark, sf001):
+    df = pd.read_parquet(os.path.join(sf001, "shop_customers.parquet"))
+
+    def titled(s):
+        return re.sub(r"[^\W\d_]+", lambda m: m[0][0].upper() + m[0][1:].lower(), s)
+    expect = []
+    for _, r in df.iterrows():
+        v = {c: norm(r[c]) for c in df.columns}
+        v["email"] = v["email"].lower() if v["email"] else None
+        v["city"] = titled(v["city"]) if v["city"] else None
+        v["customer_name"] = titled(v["customer_name"]) if v["customer_name"] else None
+        expect.append(tuple(v[c] for c in df.columns))
+    got = [tuple(r) for r in cleaning.clean_text_columns(spark, sf001).collect()]
+    key = lambda t: tuple("" if x is None else str(x) for x in t)
+    assert sorted(got, key=key) == sorted(expect, key=key)
