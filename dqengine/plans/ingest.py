@@ -42,6 +42,12 @@ def ingest_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return records
 
 
+def ingest_json_flattened(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of uploaded JSON documents with nested objects flattened to dotted field names."""
+    records, _ = DOC.json_records(_docs(spark, base_dir, "json"))
+    return DOC.flatten_records(records)
+
+
 def ingest_xml_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of uploaded XML documents in long form; malformed documents are written apart."""
     records, malformed = DOC.xml_records(_docs(spark, base_dir, "xml"))

@@ -109,3 +109,24 @@ def xml_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records in long form, malformed documents) for XML documents (doc_id, body)."""
     parsed = docs.select("doc_id", "body").mapInPandas(_xml_batches, LONG_SCHEMA + ", ok boolean")
     return parsed.where("ok").drop("ok"), parsed.where(~F.col("ok")).select("doc_id")
+
+
+def flatten_records(records: DataFrame, max_depth: int = 5) -> DataFrame:
+    """Long records with nested JSON objects expanded to dotted field names (a.b.c), arrays kept as JSON text.
+
+    Each level explodes object values into their members; afterwards every record of a document gets every
+    field of that document (missing ones NULL), as for the unflattened records.
+    """
+    cur = records
+    for _ in range(max_depth):
+        members = F.from_json(F.col("value"), "map<string,string>")
+        is_obj = _starts(F.col("value"), "{") & members.isNotNull()
+        nested = cur.where(is_obj).select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
+            "doc_id", "rec_no", F.concat_ws(".", "field", "k").alias("field"), F.col("v").alias("value"))
+        cur = cur.where(~is_obj | F.col("value").isNull()).unionByName(nested)
+    present = cur.where(F.col("value").isNotNull() | ~F.col("field").contains(".")).select("doc_id", "rec_no", "field", "value")
+    fields = present.select("doc_id", "field").distinct()
+    recs = records.select("doc_id", "rec_no").distinct()
+    grid = recs.join(fields, "doc_id")
+    return grid.join(present.dropDuplicates(["doc_id", "rec_no", "field"]), ["doc_id", "rec_no", "field"], "left").select(
+        "doc_id", "rec_no", "field", "value")

@@ -74,3 +74,12 @@ def test_round_nice(spark):
     df = spark.createDataFrame([(123.5,), (12.34,), (1.234,), (float("nan"),), (None,)], "v double")
     got = [r["o"] for r in df.select(round_nice("v").alias("o")).collect()]
     assert got == [124.0, 12.3, 1.23, 0.0, 0.0]
+
+
+def test_flatten_json_records(spark):
+    docs = spark.createDataFrame([(1, '[{"a": 1, "s": {"c": "x", "z": {"q": 2}}, "t": [1]}, {"a": 2, "s": null}]')],
+                                 "doc_id bigint, body string")
+    recs, _ = DOC.json_records(docs)
+    got = sorted((r["rec_no"], r["field"], r["value"]) for r in DOC.flatten_records(recs).collect())
+    assert got == [(0, "a", "1"), (0, "s", None), (0, "s.c", "x"), (0, "s.z.q", "2"), (0, "t", "[1]"),
+                   (1, "a", "2"), (1, "s", None), (1, "s.c", None), (1, "s.z.q", None), (1, "t", None)]
