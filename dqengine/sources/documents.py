@@ -114,16 +114,24 @@ def xml_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def flatten_records(records: DataFrame, max_depth: int = 5) -> DataFrame:
     """Long records with nested JSON objects expanded to dotted field names (a.b.c), arrays kept as JSON text.
 
-    Each level explodes object values into their members; afterwards every record of a document gets every
-    field of that document (missing ones NULL), as for the unflattened records.
+    Each level explodes object values into their members and is persisted, so a level is computed once;
+    flattening stops when no object values remain. Afterwards every record of a document gets every field
+    of that document (missing ones NULL), as for the unflattened records.
     """
-    cur = records
+    from pyspark import StorageLevel
+
+    members = F.from_json(F.col("value"), "map<string,string>")
+    is_obj = _starts(F.col("value"), "{") & members.isNotNull()
+    cur = records.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_depth):
-        members = F.from_json(F.col("value"), "map<string,string>")
-        is_obj = _starts(F.col("value"), "{") & members.isNotNull()
-        nested = cur.where(is_obj).select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
+        if cur.where("_obj").limit(1).count() == 0:
+            break
+        nested = cur.where("_obj").select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
             "doc_id", "rec_no", F.concat_ws(".", "field", "k").alias("field"), F.col("v").alias("value"))
-        cur = cur.where(~is_obj | F.col("value").isNull()).unionByName(nested)
+        nxt = cur.where(~F.col("_obj")).drop("_obj").unionByName(nested)
+        nxt = nxt.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
+        cur = nxt
+    cur = cur.drop("_obj")
     present = cur.where(F.col("value").isNotNull() | ~F.col("field").contains(".")).select("doc_id", "rec_no", "field", "value")
     fields = present.select("doc_id", "field").distinct()
     recs = records.select("doc_id", "rec_no").distinct()
