@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dqengine.functions.dates import DATE_DIGITS_RE, DATE_MONTH_RE, parse_datetime_lenient
 from dqengine.functions.numbers import PLAIN_NUMBER_RE, is_plain_integer, parse_number_lenient
 from dqengine.operators.quantiles import exact_percentiles
-from dqengine.operators.columns import (as_text, dtype_name, is_numeric, long_values, numeric_columns,
+from dqengine.operators.columns import (as_text, dtype_name, long_values, numeric_columns,
                                         one_row_to_long, q, string_columns, top_k_per_group)
 
 

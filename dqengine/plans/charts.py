@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dqengine.operators import charts as C
 from dqengine.plans.common import ORDER_COLUMNS, ORDER_TEXT, ORDERS, load_table, loaded_sql, read_table
