@@ -12,7 +12,7 @@ from dqengine.functions.numbers import parse_money
 from dqengine.functions.text import EMAIL_WORDS, GEO_WORDS, NAME_WORDS, title_case
 from dqengine.operators.clean import PRICE_WORDS
 from dqengine.operators.profile import DATE_NAME_WORDS
-from dqengine.plans.common import output_dir, read_table
+from dqengine.plans.common import output_dir, read_table, write_and_read
 from dqengine.sources import delimited as DL
 from dqengine.sources import documents as DOC
 from dqengine.sources import writers as W
@@ -147,8 +147,7 @@ def batch_clean(lines: DataFrame, out: str, previous_status: DataFrame | None =
     cleaned = v.select("file_id", "line_no", "header", F.transform(F.arrays_zip(F.col("header").alias("h"), F.col("v").alias("x")),
                                                                    lambda z: _normalize_cell(z["h"], z["x"])).alias("values"))
     cleaned = cleaned.dropDuplicates(["file_id", "values"])
-    cleaned.write.partitionBy("file_id").parquet(f"{out}/cleaned")
-    written = lines.sparkSession.read.parquet(f"{out}/cleaned")
+    written = write_and_read(cleaned, f"{out}/cleaned", ["file_id"])
     sizes = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_out"), F.max(F.size("header")).cast("int").alias("cols_out"))
     status = summary.join(sizes, "file_id", "left").select(
         "file_id", "file_name", F.when(F.col("header_blank"), "error").otherwise("ok").alias("status"),
@@ -156,9 +155,9 @@ def batch_clean(lines: DataFrame, out: str, previous_status: DataFrame | None =
         F.col("rows_kept").alias("rows_in"),
         F.when(F.col("header_blank"), F.lit(None)).otherwise(F.coalesce("rows_out", F.lit(0))).cast("bigint").alias("rows_out"),
         F.when(F.col("header_blank"), F.lit(None)).otherwise(F.coalesce("cols_out", F.lit(0))).cast("int").alias("cols_out"))
-    status.write.parquet(f"{out}/status")
+    stored = write_and_read(status, f"{out}/status")
     summary.unpersist()
-    return lines.sparkSession.read.parquet(f"{out}/status")
+    return stored
 
 
 def batch_clean_files(spark: SparkSession, base_dir: str) -> DataFrame:

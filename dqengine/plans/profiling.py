@@ -11,7 +11,7 @@ from dqengine.operators import profile as P
 from dqengine.operators.catalog import column_records
 from dqengine.operators.columns import as_text
 from dqengine.plans.common import (CUSTOMERS, ORDER_COLUMNS, ORDER_TEXT, ORDERS, PRODUCTS, load_table, loaded_sql,
-                                   output_dir, read_table)
+                                   output_dir, read_table, write_and_read)
 
 NUMERIC = ["quantity", "unit_price", "total_amount"]
 
@@ -106,8 +106,7 @@ def column_catalog_write(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded = load_table(spark, base_dir, ORDERS)
     records = column_records(raw, P.infer_storage_types(loaded), P.null_counts(loaded))
     out = output_dir(spark, "column_catalog")
-    records.write.parquet(f"{out}/columns")
-    rows = spark.read.parquet(f"{out}/columns")
+    rows = write_and_read(records, f"{out}/columns")
     dataset = loaded.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(ORDERS).alias("name"), F.col("row_count").cast("int"), F.lit(len(raw.columns)).alias("column_count"),
         F.lit("processed").alias("status"), F.current_timestamp().alias("updated_at"))

@@ -20,15 +20,17 @@ def _order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order rows cleaned row by row as they arrive and appended to a cleaned table."""
     out = output_dir(spark, "stream_clean_orders")
-    S.run_to_table(S.clean_orders_rows(_order_stream(spark, base_dir)), f"{out}/table", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    stream = S.clean_orders_rows(_order_stream(spark, base_dir))
+    S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{out}/table")
 
 
 def stream_dedup_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct order row written once, whatever micro-batches its copies arrive in."""
     out = output_dir(spark, "stream_dedup_orders")
-    S.run_to_table(S.dedup_rows_stream(_order_stream(spark, base_dir)), f"{out}/table", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    stream = S.dedup_rows_stream(_order_stream(spark, base_dir))
+    S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{out}/table")
 
 
 def stream_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,8 +38,10 @@ def stream_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = _order_stream(spark, base_dir)
     rules = R.runnable_rules(R.rules_from_table(read_table(spark, base_dir, "quality_rules")), stream.columns)
     out = output_dir(spark, "stream_violation_counts")
-    S.run_updates(S.hourly_violations(S.violation_events(stream, rules)), f"{out}/updates", f"{out}/_checkpoint")
-    return S.latest_updates(spark, f"{out}/updates", ["rule_id", "window_start"], "violations").where(F.col("violations") > 0)
+    counts = S.hourly_violations(S.violation_events(stream, rules))
+    S.run_updates(counts, f"{out}/updates", f"{out}/_checkpoint")
+    current = S.latest_updates(spark, f"{out}/updates", ["rule_id", "window_start"], "violations", counts.schema)
+    return current.where(F.col("violations") > 0)
 
 
 def cell_diff(spark: SparkSession, base_dir: str) -> DataFrame:

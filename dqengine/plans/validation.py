@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from dqengine.functions.dates import parse_date
 from dqengine.functions.nulls import normalize_text
 from dqengine.operators import rules as R
-from dqengine.plans.common import ORDER_COLUMNS, ORDER_TEXT, ORDERS, load_table, loaded_sql, output_dir, read_table
+from dqengine.plans.common import (ORDER_COLUMNS, ORDER_TEXT, ORDERS, load_table, loaded_sql, output_dir, read_table,
+                                   write_and_read)
 
 NUMERIC = ["quantity", "unit_price", "total_amount"]
 FIXED_COLUMNS = ["order_id", "ingested_at", "quantity", "unit_price", "total_amount"]
@@ -61,9 +62,8 @@ def apply_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     masked, _ = masked_orders(spark, base_dir)
     fixed = R.fixed_rows(masked)
-    path = f"{output_dir(spark, 'apply_rules')}/fixed"
-    fixed.write.parquet(path)
-    return spark.read.parquet(path).select(*FIXED_COLUMNS, "flags")
+    stored = write_and_read(fixed, f"{output_dir(spark, 'apply_rules')}/fixed")
+    return stored.select(*FIXED_COLUMNS, "flags")
 
 
 def violation_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,10 +84,10 @@ def validate_and_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     masked = masked.persist(StorageLevel.MEMORY_AND_DISK)
     out = output_dir(spark, "validate")
     R.fixed_rows(masked).write.parquet(f"{out}/validated")
-    R.quarantined_rows(masked, rules).drop(*[c for c in masked.columns if c.startswith("_m") or c == R.ALIVE]).write.parquet(
-        f"{out}/quarantine")
+    quarantine = R.quarantined_rows(masked, rules).drop(*[c for c in masked.columns if c.startswith("_m") or c == R.ALIVE])
+    stored = write_and_read(quarantine, f"{out}/quarantine")
     masked.unpersist()
-    return spark.read.parquet(f"{out}/quarantine").select("order_id", "ingested_at", "rule_id")
+    return stored.select("order_id", "ingested_at", "rule_id")
 
 
 def iqr_outlier_rules(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def hourly_violations(events: DataFrame, delay: str = "1 day") -> DataFrame:
             .select("rule_id", F.col("w.start").alias("window_start"), "violations"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_to_table(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now into Parquet files at `out` (exactly once through the checkpoint)."""
     q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -83,7 +89,8 @@ def run_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_updates(spark: SparkSession, out: str, keys: list[str], value: str) -> DataFrame:
+def latest_updates(spark: SparkSession, out: str, keys: list[str], value: str, schema: StructType | None = None) -> DataFrame:
     """Current value per key from the per-batch update folders: the value of the latest batch."""
-    updates = spark.read.parquet(out)
+    reader = spark.read.schema(schema.add("batch_id", "int")) if schema is not None else spark.read
+    updates = reader.parquet(out) if schema is None or _exists(spark, out) else spark.createDataFrame([], schema)
     return updates.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))

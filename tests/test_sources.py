@@ -83,3 +83,17 @@ def test_flatten_json_records(spark):
     got = sorted((r["rec_no"], r["field"], r["value"]) for r in DOC.flatten_records(recs).collect())
     assert got == [(0, "a", "1"), (0, "s", None), (0, "s.c", "x"), (0, "s.z.q", "2"), (0, "t", "[1]"),
                    (1, "a", "2"), (1, "s", None), (1, "s.c", None), (1, "s.z.q", None), (1, "t", None)]
+
+
+def test_batch_restart_skips_files_reported_ok(spark):
+    from dqengine.plans.ingest import batch_clean
+    # Made-up uploaded lines: two good files and one whose header line is blank.
+    lines = spark.createDataFrame([(1, "a.csv", 1, "id,name"), (1, "a.csv", 2, "1,ann"), (1, "a.csv", 3, "1,ann"),
+                                   (2, "b.csv", 1, "  "), (2, "b.csv", 2, "x,y"),
+                                   (3, "c.txt", 1, "k;v"), (3, "c.txt", 2, "1;2"), (3, "c.txt", 3, ";")],
+                                  "file_id bigint, file_name string, line_no bigint, line string")
+    first = batch_clean(lines, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    status = {r["file_id"]: (r["status"], r["rows_in"], r["rows_out"]) for r in first.collect()}
+    assert status == {1: ("ok", 2, 1), 2: ("error", 1, None), 3: ("ok", 1, 1)}
+    again = batch_clean(lines, tempfile.mkdtemp(prefix="run-", dir="/tmp"), previous_status=first)
+    assert sorted(r["file_id"] for r in again.collect()) == [2]
