@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dqengine.functions.dates import parse_date
 from dqengine.functions.nulls import normalize_text, trim_nulls
@@ -91,6 +91,9 @@ def run_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 def latest_updates(spark: SparkSession, out: str, keys: list[str], value: str, schema: StructType | None = None) -> DataFrame:
     """Current value per key from the per-batch update folders: the value of the latest batch."""
-    reader = spark.read.schema(schema.add("batch_id", "int")) if schema is not None else spark.read
-    updates = reader.parquet(out) if schema is None or _exists(spark, out) else spark.createDataFrame([], schema)
+    if schema is None:
+        updates = spark.read.parquet(out)
+    else:
+        full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+        updates = spark.read.schema(full).parquet(out) if _exists(spark, out) else spark.createDataFrame([], full)
     return updates.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
