@@ -138,3 +138,11 @@ def test_enrich_with_a_hot_key_equals_plain_join(spark):
     a = sorted(tuple(r) for r in split.collect())
     b = sorted(tuple(r) for r in plain.collect())
     assert a == b and len(a) == 3001 + 1040
+
+
+def test_find_join_pairs_finds_renamed_keys(spark):
+    from dqengine.operators.enrich import find_join_pairs
+    main = spark.createDataFrame([(f"K{i}", i, "x") for i in range(10)], "cust_code string, n bigint, s string")
+    ref = spark.createDataFrame([(f" k{i} ", f"name{i}") for i in range(7)], "customer_id string, name string")
+    got = {(r["main_column"], r["ref_column"]): r["confidence"] for r in find_join_pairs(main, ref).collect()}
+    assert got == {("cust_code", "customer_id"): 0.7}
