@@ -284,3 +284,56 @@ def test_clean_text_columns_brute_force(spark, sf001):
     got = [tuple(r) for r in cleaning.clean_text_columns(spark, sf001).collect()]
     key = lambda t: tuple("" if x is None else str(x) for x in t)
     assert sorted(got, key=key) == sorted(expect, key=key)
+
+
+def lenient_number(s):
+    t = re.sub(r"[^0-9,.\-]", "", s)
+    t = t.replace(",", "") if ("," in t and "." in t) else t.replace(",", ".")
+    return re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", t) is not None
+
+
+def lenient_datetime(s):
+    m = re.fullmatch(r"(\d{4}|\d{1,2})([-/])(\d{1,2})\2(\d{4}|\d{1,2})(?:([ T])(\d{1,2}):(\d{1,2}):(\d{1,2}))?"
+                     r"(Z|[+-]\d{2}:?\d{2})?", s)
+    if not m:
+        return False
+    a, sep, b, c, tsep, hh, mi, ss, tz = m.groups()
+    if tz and not tsep:
+        return False
+    if tsep == "T" and not (len(a) == 4 and sep == "-"):
+        return False
+    if tsep and not (int(hh) <= 23 and int(mi) <= 59 and int(ss) <= 59):
+        return False
+    if tz and tz != "Z" and int(re.sub(r"\D", "", tz)) > 2359:
+        return False
+    if len(a) == 4 and len(c) <= 2:
+        return real(int(a), int(b), int(c)) is not None
+    if len(a) <= 2 and len(c) == 4:
+        if real(int(c), int(b), int(a)):
+            return True
+        return not tsep and real(int(c), int(a), int(b)) is not None
+    return False
+
+
+def test_semantic_types_brute_force(spark, sf001):
+    df = _orders_pd(sf001)
+    got = {r["column_name"]: r for r in profiling.semantic_types(spark, sf001).collect()}
+    for c in df.columns:
+        s = df[c]
+        if str(s.dtype).startswith("datetime"):
+            vals = [v.tz_convert("UTC").strftime("%Y-%m-%d %H:%M:%S") for v in s.dropna()]
+        elif s.dtype == object:
+            vals = [v for v in (norm(x) for x in s) if v is not None]
+        else:
+            vals = [str(x) for x in s.dropna()]
+        n = len(vals)
+        date_pct = 100.0 * sum(lenient_datetime(v) for v in vals) / n if n else 0.0
+        num_pct = 100.0 * sum(lenient_number(v) for v in vals) / n if n else 0.0
+        distinct, longest = len(set(vals)), max((len(v) for v in vals), default=0)
+        kind = ("date" if n and date_pct >= 75 else "numeric" if num_pct >= 85 else
+                "categorical" if distinct <= 30 and longest <= 60 else "text")
+        r = got[c]
+        assert r["semantic_type"] == kind, c
+        assert abs(r["date_pct"] - date_pct) < 1e-9 and abs(r["number_pct"] - num_pct) < 1e-9, c
+        if s.dtype == object or str(s.dtype).startswith("datetime"):
+            assert r["distinct_count"] == distinct, c
