@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The reliable shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs write their outputs and lineage-cutting tables below it, so an executor loss never loses a
-    finished step. Raises if the session has no checkpoint folder configured.
+    finished step. A local (single-machine) session without one gets a fresh folder of its own; on a
+    cluster the folder must be configured.
     """
     root = None
     try:
@@ -39,6 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: give it a fresh folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir()))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example an object-store path)")
     return root.rstrip("/")
