@@ -76,8 +76,9 @@ def _word_table(docs: DataFrame, scores: dict[str, float], path: str) -> DataFra
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = SpellingLattice(trained)
         for pdf in batches:
-            spelled = lattice.marginals(pdf["word"])
-            yield pdf.assign(spelled=pdf["word"].map(spelled) / math.log(10))
+            words = pdf["word"].tolist()
+            spelled = lattice.marginals(words)
+            yield pd.DataFrame({"word": words, "count": pdf["count"].tolist(), "spelled": [spelled[w] / math.log(10) for w in words]})
 
     return write_and_read(words.mapInPandas(weigh, "word string, count long, spelled double"), f"{path}/words")
 
