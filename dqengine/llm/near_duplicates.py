@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.llm.components import components
+from dqengine.llm.prefilter import likely_in
 from dqengine.llm.shingles import blocks, mix, shingle_hashes, shingle_sets
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
@@ -83,10 +84,21 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pdf["text"].tolist()
         for first, end in blocks(texts):
             sets = shingle_sets(texts[first:end])
-            part = pd.DataFrame({"node": [_digest(s) for s in sets], "members": [s.tobytes() for s in sets]})
+            part = pd.DataFrame({"node": [_digest(s) for s in sets], "members": [_packed(s) for s in sets]})
             yield part[part["node"].to_numpy() == pdf["node"].iloc[first:end].to_numpy()]
 
 
+def _packed(members: np.ndarray) -> bytes:
+    """The upper five bytes of each hash, which still tell the shingles of two texts apart."""
+    return members.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 5, 8), np.uint8)
+    whole[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return whole.reshape(-1).view(">u8").astype(np.uint64)
+
+
 def overlaps(rows: list[np.ndarray], columns: list[np.ndarray], width: int = 4096) -> np.ndarray:
     """Sizes of the intersections of every set in `rows` with every set in `columns`."""
     sets = rows + columns
@@ -109,7 +121,7 @@ def overlaps(rows: list[np.ndarray], columns: list[np.ndarray], width: int = 409
 
 def _forest(pdf: pd.DataFrame) -> pd.DataFrame:
     """Links that connect what is similar in one block: rows of side 0 against rows of side 1."""
-    sets = [np.frombuffer(m, np.uint64) for m in pdf["members"]]
+    sets = [_unpacked(m) for m in pdf["members"]]
     side, nodes = pdf["side"].to_numpy(), pdf["node"].tolist()
     rows, columns = np.flatnonzero(side <= 0), np.flatnonzero(side != 0)
     if not len(rows) or not len(columns):
@@ -164,13 +176,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         b.alias("band"), F.substring("signature", b * width + 1, F.lit(width)).alias("part")))).alias("key"))
     banded = banded.select("node", F.xxhash64("key.band", "key.part").alias("bucket"))
     # Bands often repeat the same bucket; one of each membership is enough.
+    shared_by = write_and_read(banded.select("bucket").groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), f"{path}/shared")
+    banded = likely_in(banded, "bucket", shared_by)
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"),
                                            F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("size > 1")
     buckets = write_and_read(buckets.groupBy("size", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "size"),
                              f"{path}/buckets")
     members = write_and_read(banded.join(buckets, "bucket"), f"{path}/members")
-    wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    sets = write_and_read(docs.join(wanted, "doc_id").mapInPandas(_members, "node binary, members binary"), f"{path}/sets")
+    wanted = write_and_read(members.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), f"{path}/wanted")
+    sets = write_and_read(likely_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInPandas(_members, "node binary, members binary"), f"{path}/sets")
 
     shared = (F.col("size") > BLOCK) & (F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < SHARED)
     own = F.pmod(F.xxhash64("node", "bucket"), _salt("size")).cast("int")
