@@ -65,7 +65,8 @@ def _word_table(docs: DataFrame, scores: dict[str, float], path: str) -> DataFra
         lattice, counts = SpellingLattice(scores), Counter()
         for pdf in batches:
             counts.update(lattice.pieces(pdf["word"]))
-        yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
 
     # Bounded by the vocabulary: only its pieces count.
     used = words.where("count > 0").select("word").mapInPandas(spell, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
@@ -76,6 +77,8 @@ def _word_table(docs: DataFrame, scores: dict[str, float], path: str) -> DataFra
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = SpellingLattice(trained)
         for pdf in batches:
+            if pdf.empty:
+                continue
             words = pdf["word"].tolist()
             spelled = lattice.marginals(words)
             yield pd.DataFrame({"word": words, "count": pdf["count"].tolist(), "spelled": [spelled[w] / math.log(10) for w in words]})
@@ -113,10 +116,12 @@ def score_documents(docs: DataFrame, scores: dict[str, float], trains: Column) -
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         head, row = shared.value, TaskContext.get().partitionId() << 33
         for pdf in batches:
+            if pdf.empty:
+                continue
             rows = []
             for doc_id, text, trains in zip(pdf["doc_id"], pdf["text"], pdf["trains"], strict=True):
                 counts = Counter(tokens(text))
-                known, base, score, rare, n = 0, 0.0, 0.0, [], 0
+                known, base, score, rare, n = 0, 0.0, 0.0, {}, 0
                 for word, k in counts.items():
                     n += k
                     if found := head.get(word):
@@ -124,18 +129,18 @@ def score_documents(docs: DataFrame, scores: dict[str, float], trains: Column) -
                         base += k * found[1]
                         score += k * found[2]
                     else:
-                        rare.append({"word": word, "n": k})
+                        rare[word] = k
                 row += 1
-                rows.append((row, doc_id, trains, n, known, base, score, rare))
-            yield pd.DataFrame(rows, columns=["row", "doc_id", "trains", "n_tokens", "known", "base", "score", "rare"])
+                rows.append((row, doc_id, trains, n, known, base, score, list(rare), list(rare.values())))
+            yield pd.DataFrame(rows, columns=["row", "doc_id", "trains", "n_tokens", "known", "base", "score", "rare", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = write_and_read(docs.mapInPandas(look_up, f"row long, doc_id {kind}, trains boolean, n_tokens long, known long, base double, "
-                                                     "score double, rare array<struct<word:string,n:long>>"), f"{path}/found")
-    rare = found.select("row", F.inline("rare")).join(words, "word").groupBy("row").agg(
+                                                     "score double, rare array<string>, times array<long>"), f"{path}/found")
+    rare = found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("n")))).join(words, "word").groupBy("row").agg(
         F.sum(F.col("n") * F.col("known")).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"),
         F.sum(F.col("n") * F.col("score")).alias("more_score"))
-    return found.drop("rare").join(rare, "row", "left").select(
+    return found.drop("rare", "times").join(rare, "row", "left").select(
         "doc_id", "trains", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
         (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
