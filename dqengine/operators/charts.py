@@ -103,10 +103,15 @@ def histogram(df: DataFrame, column: str, bins: int = 10, degenerate: str = "sin
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def daily_average(df: DataFrame, time_col: str, value: str, min_days: int = 2) -> DataFrame:
     """Per UTC day of time_col: rows with a non-null value and their mean; no rows if fewer than min_days days."""
     rows = df.where(q(value).isNotNull())
-    daily = rows.groupBy(F.to_date(q(time_col)).alias("day")).agg(F.count(F.lit(1)).alias("rows"),
+    daily = rows.groupBy(utc_day(q(time_col)).alias("day")).agg(F.count(F.lit(1)).alias("rows"),
                                                                    F.avg(q(value).cast("double")).alias("avg"))
     ndays = daily.agg(F.count(F.lit(1)).alias("_days"))
     return daily.crossJoin(ndays).where(F.col("_days") >= min_days).drop("_days")

@@ -32,7 +32,7 @@ def dtype_name(df: DataFrame, name: str) -> str:
 
 
 def as_text(df: DataFrame, name: str, seconds: bool = False) -> Column:
-    """A column rendered as text without loss: numbers as Spark prints them, timestamps with their fraction
+    """A column rendered as text without loss: numbers in plain decimal form, timestamps with their fraction
     (or as yyyy-MM-dd HH:mm:ss in the session time zone when seconds=True)."""
     dt = df.schema[name].dataType.simpleString()
     if dt == "timestamp" and seconds:
@@ -43,7 +43,9 @@ def as_text(df: DataFrame, name: str, seconds: bool = False) -> Column:
         return F.to_json(q(name))
     if dt in ("double", "float"):
         # -0.0 and 0.0 are the same number; render both as 0.0.
-        return F.when(q(name) == 0, F.lit(0.0)).otherwise(q(name)).cast("string")
+        text = F.when(q(name) == 0, F.lit(0.0)).otherwise(q(name)).cast("string")
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+        return F.when(text.contains("E") & (F.abs(q(name)) < 1e19) & (F.abs(q(name)) > 1e-6), plain).otherwise(text)
     return q(name).cast("string")
 
 

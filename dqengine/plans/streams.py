@@ -9,35 +9,42 @@ from dqengine.operators import catalog as CAT
 from dqengine.operators import compare as CMP
 from dqengine.operators import rules as R
 from dqengine.plans.common import ORDERS, output_dir, read_table
+from dqengine.session import shared_dir
+from dqengine.sources.tables import table_path
 from dqengine.streaming import orders as S
 
 
-def _order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{ORDERS}.parquet").schema
-    return S.read_stream(spark, base_dir, f"{ORDERS}.parquet", schema)
+def _order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    path = table_path(base_dir, ORDERS)
+    return S.read_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
 
 
-def stream_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def _run_dir(spark: SparkSession, job: str, run: str | None) -> str:
+    """The folder of a named run, which a later call with the same name goes on with, or a fresh one."""
+    return f"{shared_dir(spark)}/dqengine/{job}/{run}" if run else output_dir(spark, job)
+
+
+def stream_clean_orders(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order rows cleaned row by row as they arrive and appended to a cleaned table."""
-    out = output_dir(spark, "stream_clean_orders")
-    stream = S.clean_orders_rows(_order_stream(spark, base_dir))
+    out = _run_dir(spark, "stream_clean_orders", run)
+    stream = S.clean_orders_rows(_order_stream(spark, base_dir, max_files_per_trigger))
     S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{out}/table")
 
 
-def stream_dedup_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_dedup_orders(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct order row written once, whatever micro-batches its copies arrive in."""
-    out = output_dir(spark, "stream_dedup_orders")
-    stream = S.dedup_rows_stream(_order_stream(spark, base_dir))
+    out = _run_dir(spark, "stream_dedup_orders", run)
+    stream = S.dedup_rows_stream(_order_stream(spark, base_dir, max_files_per_trigger))
     S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{out}/table")
 
 
-def stream_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_violation_counts(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Violations per rule and ingest hour, updated while order rows arrive."""
-    stream = _order_stream(spark, base_dir)
+    stream = _order_stream(spark, base_dir, max_files_per_trigger)
     rules = R.runnable_rules(R.rules_from_table(read_table(spark, base_dir, "quality_rules")), stream.columns)
-    out = output_dir(spark, "stream_violation_counts")
+    out = _run_dir(spark, "stream_violation_counts", run)
     counts = S.hourly_violations(S.violation_events(stream, rules))
     S.run_updates(counts, f"{out}/updates", f"{out}/_checkpoint")
     current = S.latest_updates(spark, f"{out}/updates", ["rule_id", "window_start"], "violations", counts.schema)

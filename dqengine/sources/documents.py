@@ -111,7 +111,7 @@ def xml_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where("ok").drop("ok"), parsed.where(~F.col("ok")).select("doc_id")
 
 
-def flatten_records(records: DataFrame, max_depth: int = 5) -> DataFrame:
+def flatten_records(records: DataFrame) -> DataFrame:
     """Long records with nested JSON objects expanded to dotted field names (a.b.c), arrays kept as JSON text.
 
     Each level explodes object values into their members and is persisted, so a level is computed once;
@@ -123,9 +123,7 @@ def flatten_records(records: DataFrame, max_depth: int = 5) -> DataFrame:
     members = F.from_json(F.col("value"), "map<string,string>")
     is_obj = _starts(F.col("value"), "{") & members.isNotNull()
     cur = records.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_depth):
-        if cur.where("_obj").limit(1).count() == 0:
-            break
+    while not cur.where("_obj").isEmpty():
         nested = cur.where("_obj").select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
             "doc_id", "rec_no", F.concat_ws(".", "field", "k").alias("field"), F.col("v").alias("value"))
         nxt = cur.where(~F.col("_obj")).drop("_obj").unionByName(nested)

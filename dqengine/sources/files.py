@@ -27,6 +27,12 @@ def decode_bytes(data: bytes, encodings=ENCODINGS) -> tuple[str, str]:
     return data.decode("utf-8", errors="replace"), "utf-8"
 
 
+def split_lines(text: str) -> list[str]:
+    """Lines ended by a line feed, with or without a carriage return; no other character ends a line."""
+    lines = text.replace("\r\n", "\n").split("\n")
+    return lines[:-1] if lines[-1] == "" else lines
+
+
 def _lines(batches):
     for pdf in batches:
         out = []
@@ -34,7 +40,7 @@ def _lines(batches):
             text, enc = decode_bytes(bytes(content))
             if text.startswith("﻿"):
                 text = text[1:]
-            for i, line in enumerate(text.splitlines(), start=1):
+            for i, line in enumerate(split_lines(text), start=1):
                 out.append((int(file_id), name, enc, i, line))
         yield pd.DataFrame(out, columns=["file_id", "file_name", "encoding", "line_no", "line"])
 

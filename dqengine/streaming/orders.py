@@ -1,7 +1,6 @@
 """Structured Streaming jobs over arriving order files.
 
-Row-local cleaning needs no state; de-duplication keeps the seen rows as state bounded by a watermark on
-the arrival time; violation counting is a windowed aggregation whose updates are merged per micro-batch
+Row-local cleaning needs no state; de-duplication keeps the seen rows as state; violation counting is a windowed aggregation whose updates are merged per micro-batch
 into a table. Every query has its own checkpoint, so a restart resumes where it stopped without losing or
 repeating rows.
 """
@@ -19,13 +18,13 @@ from dqengine.functions.text import title_case
 from dqengine.operators import rules as R
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files appearing in `folder` whose names match file_glob, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (one file, or a folder that part files are added to) as a stream, with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern that matches only this path: the stream source takes a plain path for a folder and refuses a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def clean_orders_rows(df: DataFrame) -> DataFrame:
@@ -42,12 +41,13 @@ def clean_orders_rows(df: DataFrame) -> DataFrame:
         F.col("ingested_at"))
 
 
-def dedup_rows_stream(df: DataFrame, event_time: str = "ingested_at", delay: str = "1 day") -> DataFrame:
-    """Drop exact repeats; state per distinct row is kept until the watermark passes its event time.
+def dedup_rows_stream(df: DataFrame) -> DataFrame:
+    """Drop exact repeats, however late a copy arrives.
 
-    Copies share their event time, so a delay covering the disorder of arrivals is enough.
+    Every distinct row stays in the state, since uploads may bring old orders at any time. On large tables the
+    session should keep state in RocksDB (spark.sql.streaming.stateStore.providerClass), which holds it on disk.
     """
-    return df.withWatermark(event_time, delay).dropDuplicates(df.columns)
+    return df.dropDuplicates(df.columns)
 
 
 def violation_events(df: DataFrame, rules: list[R.Rule]) -> DataFrame:
@@ -58,9 +58,9 @@ def violation_events(df: DataFrame, rules: list[R.Rule]) -> DataFrame:
     return df.select(F.explode(F.array_compact(hits)).alias("rule_id"), F.col("ingested_at"))
 
 
-def hourly_violations(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    return (events.withWatermark("ingested_at", delay)
-            .groupBy("rule_id", F.window("ingested_at", "1 hour").alias("w"))
+def hourly_violations(events: DataFrame) -> DataFrame:
+    """Violations per rule and hour; late rows still count. The state is one number per rule and hour."""
+    return (events.groupBy("rule_id", F.window("ingested_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("violations"))
             .select("rule_id", F.col("w.start").alias("window_start"), "violations"))
 

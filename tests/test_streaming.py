@@ -43,7 +43,7 @@ def test_stream_restart_repeats_nothing(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shutil.copy(os.path.join(sf0001, "shop_orders.parquet"), os.path.join(src, "part-a.parquet"))
     schema = spark.read.parquet(os.path.join(src, "part-a.parquet")).schema
-    stream = lambda: S.clean_orders_rows(S.read_stream(spark, src, "*.parquet", schema))
+    stream = lambda: S.clean_orders_rows(S.read_stream(spark, src, schema))
     S.run_to_table(stream(), f"{out}/t", f"{out}/chk")
     first = spark.read.parquet(f"{out}/t").count()
     S.run_to_table(stream(), f"{out}/t", f"{out}/chk")
@@ -63,3 +63,16 @@ def test_merge_latest_keeps_newest_and_ignores_replays(spark):
     CAT.merge_latest(spark, target, new, "order_id", "ingested_at")
     current = {r["order_id"]: r["status"] for r in CAT.read_latest(spark, target).collect()}
     assert current == {"o1": "late", "o2": "x"}
+
+
+def test_late_rows_count_and_a_named_run_goes_on(spark, sf0001, tmp_path):
+    """The table as four shuffled part files, one read per batch, gives what the whole table gives."""
+    orders = read_table(spark, sf0001, "shop_orders")
+    orders.repartition(4).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    read_table(spark, sf0001, "quality_rules").write.parquet(str(tmp_path / "quality_rules.parquet"))
+    name = tmp_path.name
+    for _ in range(2):
+        found = streams.stream_dedup_orders(spark, str(tmp_path), f"{name}-dedup", 1)
+        assert found.count() == orders.distinct().count()
+        counts = streams.stream_violation_counts(spark, str(tmp_path), f"{name}-counts", 1)
+        assert _rows(counts) == _rows(streams.stream_violation_counts(spark, sf0001))
