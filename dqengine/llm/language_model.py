@@ -10,7 +10,7 @@ are set by how the distinct training words are spelled best. So a word's probabi
 and adds up to one over all possible words. Words are compared with A-Z lower-cased. Each document ends with
 an end token.
 
-The HEAD most frequent words are sent to every task. The others, none of them frequent, are joined to the
+Up to HEAD of the most frequent words are sent to every task. The others, none of them frequent, are joined to the
 table of words, so no key is hot and no table has to fit in one task.
 """
 
@@ -31,7 +31,7 @@ from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
 DISCOUNT = 0.75
-HEAD = 200_000
+HEAD = 100_000
 HEAD_LENGTH = 64
 END = "\n"
 
@@ -99,6 +99,19 @@ def _scored(words: DataFrame) -> tuple[DataFrame, int]:
     return words.select("word", (F.col("count") > 0).cast("long").alias("known"), "count", base.alias("base"), score.alias("score")), total
 
 
+def _frequent(words: DataFrame) -> DataFrame:
+    """At most HEAD short words, all more frequent than the other short ones, cut by steps of their count."""
+    step = F.floor(F.log2(F.col("count") + 1) * 8)
+    short = words.where((F.length("word") <= HEAD_LENGTH) & (F.col("count") > 0))
+    held, least = 0, None
+    for row in sorted(short.groupBy(step.alias("step")).agg(F.count("*").alias("n")).collect(), key=lambda r: -r.step):
+        held += row.n
+        if held > HEAD:
+            break
+        least = row.step
+    return short.where(F.lit(False) if least is None else step >= least)
+
+
 def score_documents(docs: DataFrame, scores: dict[str, float], trains: Column) -> DataFrame:
     """(doc_id, trains, n_tokens, n_known, train_tokens, base_score, score) for each row of docs (doc_id, text).
 
@@ -110,7 +123,7 @@ def score_documents(docs: DataFrame, scores: dict[str, float], trains: Column) -
     docs = docs.select("doc_id", "text", F.coalesce(trains, F.lit(True)).alias("trains"))
     words, total = _scored(_word_table(docs, scores, path))
     words = write_and_read(words, f"{path}/scored")
-    head = words.where(F.length("word") <= HEAD_LENGTH).orderBy(F.desc("count"), "word").limit(HEAD).toPandas()
+    head = _frequent(words).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(head["word"], zip(head["known"], head["base"], head["score"], strict=True), strict=True)))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
