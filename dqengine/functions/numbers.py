@@ -44,22 +44,12 @@ def parse_number_lenient(c: Column | str) -> Column:
     return F.when(s.rlike(LENIENT_NUMBER_RE), s.try_cast("double"))
 
 
-def is_plain_number(c: Column | str) -> Column:
-    """True for plain decimal numbers: optional sign, digits with at most one dot, optional exponent."""
-    return _col(c).rlike(PLAIN_NUMBER_RE)
-
-
 def is_plain_integer(c: Column | str) -> Column:
     """True for an optional sign followed by digits that fit in 64 bits."""
     s = _col(c)
     return s.rlike(PLAIN_INTEGER_RE) & s.try_cast("bigint").isNotNull()
 
 
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round half away from zero (as printf-style fixed-point rounding of a decimal)."""
-    return F.round(x, digits)
-
-
 def round_nice(x: Column | str) -> Column:
     """Display rounding: 0 decimals from 100, 1 from 10, else 2, half up; non-finite values show as 0."""
     v = _col(x).cast("double")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqengine.operators.columns import as_text, q, with_positions
+from dqengine.operators.columns import as_text, q
 
 PAGE_SIZE = 20
 
@@ -64,15 +62,20 @@ def preview(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
     return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *[q(c) for c in df.columns])
 
 
-def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per key: the row with the greatest version column, and versions = distinct rows of that key."""
+def latest_versions(df: DataFrame, key: str, version: str, smallest: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key: the row with the greatest version column, and versions = distinct rows of that key.
+
+    Columns in `smallest` take the smallest value of all the key's rows instead.
+    """
     distinct = df.dropDuplicates()
     row = F.max_by(F.struct(*[q(c) for c in df.columns]), q(version))
-    agg = distinct.groupBy(q(key).alias("_k")).agg(row.alias("_r"), F.count(F.lit(1)).alias("versions"))
-    return agg.select(*[F.col(f"_r.`{c}`").alias(c) for c in df.columns], "versions")
+    agg = distinct.groupBy(q(key).alias("_k")).agg(row.alias("_r"), F.count(F.lit(1)).alias("versions"),
+                                                     *[F.min(q(c)).alias(f"_min_{c}") for c in smallest])
+    return agg.select(*[(q(f"_min_{c}") if c in smallest else F.col(f"_r.`{c}`")).alias(c) for c in df.columns], "versions")
 
 
-def merge_latest(spark: SparkSession, target: str, incoming: DataFrame, key: str, version: str) -> str:
+def merge_latest(spark: SparkSession, target: str, incoming: DataFrame, key: str, version: str,
+                 smallest: tuple[str, ...] = ()) -> str:
     """Upsert incoming rows into a versioned Parquet table keyed by `key`, keeping the latest `version`.
 
     The table lives in numbered folders below target; a merge reads the current version, unions the
@@ -84,7 +87,7 @@ def merge_latest(spark: SparkSession, target: str, incoming: DataFrame, key: str
     if current is not None:
         existing = spark.read.parquet(current).select(*[q(c) for c in incoming.columns])
         merged = existing.unionByName(merged)
-    latest = latest_versions(merged, key, version).drop("versions")
+    latest = latest_versions(merged, key, version, smallest).drop("versions")
     nxt = f"{target.rstrip('/')}/version={_version_number(current) + 1:06d}"
     latest.write.mode("errorifexists").parquet(nxt)
     return nxt
@@ -124,11 +127,3 @@ def column_records(df_raw: DataFrame, storage: DataFrame, nulls: DataFrame) -> D
     return (pos.join(storage.select("column_name", "datatype"), "column_name")
             .join(nulls.select("column_name", F.col("nulls").alias("missing_values")), "column_name")
             .select("column_name", "position", "datatype", "missing_values"))
-
-
-def basename(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))
-
-
-def positions(df: DataFrame, order: list[Column]) -> DataFrame:
-    return with_positions(df, order)

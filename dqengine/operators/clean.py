@@ -10,7 +10,6 @@ from __future__ import annotations
 import difflib
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,8 @@ from dqengine.functions.dates import parse_date
 from dqengine.functions.numbers import parse_money
 from dqengine.functions.text import text_kind, title_case
 from dqengine.operators.columns import is_numeric, q, string_columns
+from dqengine.session import output_dir
+from dqengine.sources.tables import write_and_read
 
 
 def _non_null_count(cols: list[str]) -> F.Column:
@@ -68,14 +69,15 @@ def clean_basic(df: DataFrame, row_share: float = 0.5, col_share: float = 0.3) -
     """Drop empty rows, empty columns, duplicate rows, sparse rows, then sparse columns.
 
     Identical rows are grouped once with their multiplicity (map-side pre-aggregation, one shuffle) and
-    persisted. Every step's counts follow from one small aggregation of those distinct rows by their
+    stored. Every step's counts follow from one small aggregation of those distinct rows by their
     number of filled cells (at most columns + 1 result rows): all-null rows are the bucket with no filled
     cell, an all-null column has no filled cell in any bucket, and because dropped columns are entirely
     NULL a row's filled cells over the kept columns equal its filled cells over all columns.
     """
     names = df.columns
     grouped = (df.groupBy(*[q(c) for c in names]).agg(F.count(F.lit(1)).alias("_mult"))
-               .withColumn("_nn", _non_null_count(names)).persist(StorageLevel.MEMORY_AND_DISK))
+               .withColumn("_nn", _non_null_count(names)))
+    grouped = write_and_read(grouped, f"{output_dir(df.sparkSession, 'clean_basic')}/distinct")
     buckets = grouped.groupBy("_nn").agg(F.sum("_mult").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
                                          *[F.count(q(c)).alias(f"_c{i}") for i, c in enumerate(names)]).collect()
     rep = BasicCleanReport(rows_in=int(sum(b["_rows"] for b in buckets)), cols_in=len(names))
@@ -167,18 +169,6 @@ def fuzzy_categories(df: DataFrame, column: str, threshold: float = 0.65, max_di
     return mapping
 
 
-def fuzzy_correct(df: DataFrame, column: str, threshold: float = 0.65, max_distinct: int = 50) -> DataFrame:
-    """Replace a category column's values by their cluster spelling.
-
-    The dictionary has at most max_distinct rows by construction, so broadcasting it is always safe.
-    """
-    mapping = fuzzy_dictionary(df, column, threshold, max_distinct)
-    if mapping is None:
-        return df
-    joined = df.join(F.broadcast(mapping.withColumnRenamed("raw", "_raw")), q(column) == F.col("_raw"), "left")
-    return joined.select(*[F.coalesce(F.col("canonical"), q(c)).alias(c) if c == column else q(c) for c in df.columns])
-
-
 def date_columns(df: DataFrame, decisions: dict[str, bool | None], detected: dict[str, bool]) -> list[str]:
     """String columns to parse as dates: decided true, or undecided and detected."""
     out = []
@@ -219,13 +209,13 @@ PRICE_WORDS = ("price", "cost", "amount", "value", "salary", "revenue", "total",
 def convert_dates_and_prices(df: DataFrame, date_cols: list[str], price_cols: list[str]) -> tuple[DataFrame, list, list]:
     """Parse date and money columns in one projection and count parses in one pass.
 
-    The converted rows are persisted together with a presence flag per converted column, so the parse
-    runs once per row: the statistics aggregation and every later step read the persisted rows.
+    The converted rows are stored together with a presence flag per converted column, so the parse
+    runs once per row: the statistics aggregation and every later step read the stored rows.
     """
     conv = df.select(*[parse_date(q(c)).alias(c) if c in date_cols else parse_money(q(c)).alias(c) if c in price_cols
                        else q(c) for c in df.columns],
                      *[q(c).isNotNull().alias(f"_had{i}") for i, c in enumerate(date_cols + price_cols)])
-    conv = conv.persist(StorageLevel.MEMORY_AND_DISK)
+    conv = write_and_read(conv, f"{output_dir(df.sparkSession, 'converted')}/rows")
     both = date_cols + price_cols
     dates, prices = [], []
     if both:

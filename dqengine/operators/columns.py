@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
                                StringType)
 
+from dqengine.session import output_dir
+from dqengine.sources.tables import write_and_read
+
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 
@@ -89,21 +92,18 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> Dat
 
     Rows are range-partitioned and sorted by the order keys; per-partition row counts (one number per
     partition) give each partition's offset, and a row's position is its offset plus its index inside the
-    partition. The sorted rows are persisted between the counting pass and the numbering pass.
+    partition. The sorted rows are stored between the counting pass and the numbering pass.
     """
-    from pyspark import StorageLevel
-
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    spark = df.sparkSession
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = write_and_read(ranged, f"{output_dir(spark, 'positions')}/sorted")
     counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for pid, n in counts:
-        offsets[pid] = running
+        offsets.append((pid, running))
         running += n
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
+    starts = F.broadcast(spark.createDataFrame(offsets, "_pid int, _start bigint"))  # one row per partition
     index_in_part = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    pos = (F.element_at(offset_map, F.col("_pid")) if offset_map is not None else F.lit(0)) + index_in_part + 1
-    return ranged.withColumn(name, pos.cast("bigint")).drop("_pid", "_mid")
+    return ranged.join(starts, "_pid").select(*[q(c) for c in df.columns], (F.col("_start") + index_in_part + 1).cast("bigint").alias(name))

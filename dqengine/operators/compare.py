@@ -7,7 +7,7 @@ keys whose values differ; examples are a bounded per-column top-k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.operators.columns import as_text, is_numeric, long_values, one_row_to_long, q, top_k_per_group
@@ -60,14 +60,17 @@ def cell_diff(before: DataFrame, after: DataFrame, key: str, cols: list[str], ex
     """Per compared column: keys whose text values differ (NULL equals NULL) and up to `examples` such keys."""
     b = before.select(q(key).alias("_key"), *[as_text(before, c).alias(f"_b{i}") for i, c in enumerate(cols)])
     a = after.select(q(key).alias("_key"), *[as_text(after, c).alias(f"_a{i}") for i, c in enumerate(cols)])
-    j = b.join(a, "_key")
-    diffs = j.select("_key", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (~F.col(f"_b{i}").eqNullSafe(F.col(f"_a{i}"))).alias("changed"))
-        for i, c in enumerate(cols)]))).where("changed")
+    return changed_cells(b.join(a, "_key"), F.col("_key"), {c: (F.col(f"_b{i}"), F.col(f"_a{i}")) for i, c in enumerate(cols)}, examples)
+
+
+def changed_cells(rows: DataFrame, key: Column, versions: dict[str, tuple[Column, Column]], examples: int = 5) -> DataFrame:
+    """cell_diff for rows that hold both versions: name -> (text before, text after)."""
+    diffs = rows.select(key.alias("_key"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), (~b.eqNullSafe(a)).alias("changed")) for c, (b, a) in versions.items()]))).where("changed")
     counts = diffs.groupBy("column_name").agg(F.count(F.lit(1)).alias("changed"))
     ex = (top_k_per_group(diffs, "column_name", [F.col("_key")], examples)
           .groupBy("column_name").agg(F.collect_list("_key").alias("examples")))
-    base = before.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    base = rows.sparkSession.createDataFrame([(c,) for c in versions], "column_name string")
     return (base.join(counts, "column_name", "left").join(ex, "column_name", "left")
             .select("column_name", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"),
                     F.coalesce("examples", F.array().cast("array<string>")).alias("examples")))

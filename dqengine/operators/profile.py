@@ -182,24 +182,25 @@ def value_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def semantic_types(df: DataFrame, date_min: float = 75.0, number_min: float = 85.0, max_categories: int = 30,
                    max_category_len: int = 60) -> DataFrame:
     """Chart type per column from its text values: date, numeric, categorical or text (whole table)."""
-    vc = value_counts(df)
+    found = chart_types(value_counts(df), ["column_name"], date_min, number_min, max_categories, max_category_len)
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("semantic_type", F.lit("text")).alias("semantic_type"), F.coalesce("date_pct", F.lit(0.0)).alias("date_pct"),
+        F.coalesce("number_pct", F.lit(0.0)).alias("number_pct"), F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
+
+
+def chart_types(counts: DataFrame, keys: list[str], date_min: float = 75.0, number_min: float = 85.0, max_categories: int = 30,
+                max_category_len: int = 60) -> DataFrame:
+    """Chart type per column from its distinct text values with their counts (keys, value, n)."""
     is_date = parse_datetime_lenient(F.col("value")).isNotNull()
     is_num = parse_number_lenient(F.col("value")).isNotNull()
-    stats = vc.groupBy("column_name").agg(
-        F.sum("n").alias("n"), F.sum(F.when(is_date, F.col("n")).otherwise(0)).alias("_dt"),
-        F.sum(F.when(is_num, F.col("n")).otherwise(0)).alias("_nu"), F.max(F.length("value")).alias("max_len"),
-        F.count(F.lit(1)).alias("distinct_count"))
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    out = names.join(stats, "column_name", "left").select(
-        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "max_len",
-        F.when(F.col("n") > 0, F.col("_dt") * 100.0 / F.col("n")).otherwise(0.0).alias("date_pct"),
-        F.when(F.col("n") > 0, F.col("_nu") * 100.0 / F.col("n")).otherwise(0.0).alias("number_pct"),
-        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
-    kind = (F.when((F.col("n") > 0) & (F.col("date_pct") >= date_min), "date")
-            .when(F.col("number_pct") >= number_min, "numeric")
+    stats = counts.groupBy(*keys).agg(
+        (_weighted(is_date) * 100.0 / F.sum("n")).alias("date_pct"), (_weighted(is_num) * 100.0 / F.sum("n")).alias("number_pct"),
+        F.max(F.length("value")).alias("max_len"), F.count(F.lit(1)).alias("distinct_count"))
+    kind = (F.when(F.col("date_pct") >= date_min, "date").when(F.col("number_pct") >= number_min, "numeric")
             .when((F.col("distinct_count") <= max_categories) & (F.col("max_len") <= max_category_len), "categorical")
             .otherwise("text"))
-    return out.select("column_name", kind.alias("semantic_type"), "date_pct", "number_pct", "distinct_count")
+    return stats.select(*keys, kind.alias("semantic_type"), "date_pct", "number_pct", "distinct_count")
 
 
 DATE_NAME_WORDS = ("date", "timestamp", "birthday")
@@ -217,7 +218,7 @@ def _weighted(cond):
 def date_column_detect(df: DataFrame) -> DataFrame:
     """Which text columns hold dates, from the name and the share of date-like values (whole columns)."""
     strings = string_columns(df)
-    vc = value_counts(df, strings)
+    vc = long_values(df, strings).withColumn("n", F.lit(1))
     v = F.col("value")
     digits, month = v.rlike(DATE_DIGITS_RE), v.rlike(DATE_MONTH_RE)
     stats = vc.groupBy("column_name").agg(F.sum("n").alias("_n"), _weighted(digits | month).alias("_any"),

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqengine.functions import dates as DT
 from dqengine.functions import numbers as NUM
+from dqengine.functions.nulls import normalize_nulls
 from dqengine.functions.text import MONTH_WORDS_FR_ES, MONTH_WORDS_OTHER, english_months, title_case
 from dqengine.operators import clean as K
 from dqengine.operators import compare as CMP
 from dqengine.operators import profile as P
-from dqengine.operators.columns import q
+from dqengine.operators.columns import q, string_columns, top_k_per_group
 from dqengine.plans.common import (CUSTOMER_COLUMNS, CUSTOMERS, ORDER_COLUMNS, ORDER_TEXT, ORDERS, PRODUCTS, load_table,
-                                   loaded_sql, one_row, output_dir, read_table)
+                                   loaded_sql, one_row, output_dir, read_table, write_and_read)
 
 _LOADED_ORDERS = loaded_sql("shop_orders", ORDER_COLUMNS, ORDER_TEXT)
 _LOADED_CUSTOMERS = loaded_sql("shop_customers", CUSTOMER_COLUMNS, CUSTOMER_COLUMNS)
@@ -222,3 +223,35 @@ def apply_value_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _iso_date(c):
     return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+
+
+def date_samples_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct date text of the order and customer tables with the date it becomes; writes three samples per column."""
+    parts = []
+    for t in (ORDERS, CUSTOMERS):
+        df = load_table(spark, base_dir, t)
+        cols = [c for c in string_columns(df) if "date" in c.lower() or "birthday" in c.lower()]
+        parts.append(P.value_counts(df, cols).select(F.lit(t).alias("table_name"), "column_name", F.col("value").alias("before"),
+                                                     DT.parse_date("value").alias("after"), F.col("n").alias("cells")))
+    out = output_dir(spark, "date_samples")
+    pairs = write_and_read(parts[0].unionByName(parts[1]), f"{out}/all")
+    named = pairs.withColumn("_column", F.concat_ws(".", "table_name", "column_name"))
+    top_k_per_group(named, "_column", [F.col("cells").desc(), F.col("before")], 3).drop("_column", "_rank").write.parquet(f"{out}/samples")
+    return pairs
+
+
+def source_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each delivered order file brought: new orders, updates, repeats, missing cells, unreadable dates and prices."""
+    raw = read_table(spark, base_dir, ORDERS)
+    text = normalize_nulls(raw.select(F.struct("source_file", "order_id").alias("_given"), *[q(c) for c in raw.columns]))
+    missing = sum((q(c).isNull().cast("int") for c in raw.columns), F.lit(0))
+    bad_dates = sum(((F.col(c).isNotNull() & DT.parse_date(c).isNull()).cast("int") for c in ("order_date", "delivery_date")), F.lit(0))
+    bad_price = (F.col("list_price").isNotNull() & NUM.parse_money("list_price").isNull()).cast("int")
+    rows = text.select("_given.source_file", "_given.order_id", "ingested_at", missing.alias("missing"), bad_dates.alias("bad_dates"),
+                       bad_price.alias("bad_prices"))
+    sums = [F.sum(c).alias(c) for c in ("missing", "bad_dates", "bad_prices")]
+    versions = rows.groupBy("source_file", "order_id", "ingested_at").agg(F.count(F.lit(1)).alias("n"), *sums)
+    is_new = F.col("ingested_at").eqNullSafe(F.min("ingested_at").over(Window.partitionBy("order_id")))
+    return versions.withColumn("is_new", is_new).groupBy("source_file").agg(
+        F.sum("n").alias("row_count"), F.count_if("is_new").alias("new_orders"), F.count_if(~F.col("is_new")).alias("updates"),
+        (F.sum("n") - F.count(F.lit(1))).alias("copies"), *sums)

@@ -7,9 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from dqengine.session import output_dir
-from dqengine.sources.tables import load_table, read_table
+from dqengine.sources.tables import load_table, read_table, write_and_read
 
-__all__ = ["load_table", "read_table", "output_dir", "write_json_report", "ORDERS", "CUSTOMERS", "PRODUCTS"]
+__all__ = ["load_table", "read_table", "output_dir", "write_and_read", "write_json_report", "ORDERS", "CUSTOMERS", "PRODUCTS"]
 
 ORDERS = "shop_orders"
 CUSTOMERS = "shop_customers"
@@ -47,15 +47,3 @@ def loaded_sql(table: str, columns: list[str], text: list[str]) -> str:
     """SQL (DuckDB) selecting a table as loaded: text columns normalised, others as they are."""
     cols = ", ".join(f"{normalized_sql(c)} AS {c}" if c in text else c for c in columns)
     return f"SELECT {cols} FROM {table}"
-
-
-def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a DataFrame as Parquet to path and read it back with its schema (an empty result reads back empty).
-
-    Reading the written files cuts the lineage: later steps and statistics start from stored rows.
-    """
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from dqengine.functions.text import EMAIL_WORDS, GEO_WORDS, NAME_WORDS, title_ca
 from dqengine.operators.clean import PRICE_WORDS
 from dqengine.operators.profile import DATE_NAME_WORDS
 from dqengine.plans.common import output_dir, read_table, write_and_read
+from dqengine.session import path_exists
 from dqengine.sources import delimited as DL
 from dqengine.sources import documents as DOC
 from dqengine.sources import writers as W
@@ -23,11 +26,12 @@ TARGETS = ("csv", "txt", "json", "xml")
 def ingest_delimited_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per uploaded file: delimiter, normalised header and kept/skipped/padded line counts.
 
-    Writes the kept rows (string arrays aligned with the header) partitioned by file.
+    Writes each file's kept rows as JSON records with its header names, below rows/file_id=N.
     """
     rows, summary = DL.read_delimited(read_table(spark, base_dir, "file_lines"))
     out = output_dir(spark, "ingest_delimited")
-    rows.join(summary.select("file_id", "header"), "file_id").write.partitionBy("file_id").parquet(f"{out}/rows")
+    named = rows.join(summary.select("file_id", "header"), "file_id")
+    named.select("file_id", W.json_line(F.col("header"), F.col("values")).alias("value")).write.partitionBy("file_id").text(f"{out}/rows")
     return summary.select("file_id", "delimiter", "header", "rows_kept", "rows_skipped", "rows_padded")
 
 
@@ -88,19 +92,6 @@ def convert_file_format(spark: SparkSession, base_dir: str) -> DataFrame:
     return status
 
 
-def _kind(name: str) -> str:
-    n = name.lower().replace("-", "_").replace(" ", "_")
-    if any(w in n for w in EMAIL_WORDS):
-        return "email"
-    if any(w in n for w in GEO_WORDS) or any(w in n for w in NAME_WORDS):
-        return "title"
-    if any(n == k or n.startswith(k + "_") or n.endswith("_" + k) or f"_{k}_" in n for k in DATE_NAME_WORDS):
-        return "date"
-    if any(w in n for w in PRICE_WORDS):
-        return "price"
-    return "generic"
-
-
 def _normalize_cell(name, v):
     """Cell cleaning by column name, as an expression over the (header name, value) pair."""
     n = F.lower(F.regexp_replace(name, "[- ]", "_"))
@@ -160,12 +151,29 @@ def batch_clean(lines: DataFrame, out: str, previous_status: DataFrame | None =
     return stored
 
 
-def batch_clean_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One status row per uploaded file after cleaning each file on its own."""
+def batch_clean_files(spark: SparkSession, base_dir: str, run: str | None = None, groups: int = 1) -> DataFrame:
+    """One status row per uploaded file after cleaning each file on its own.
+
+    Files are cleaned in `groups` steps, and each step's statuses are recorded when it ends. A later call with
+    the same run name skips the files that are recorded as ok.
+    """
     lines = read_table(spark, base_dir, "file_lines")
-    missing_header = lines.groupBy("file_id").agg(F.min("file_name").alias("file_name"), F.min("line_no").alias("first"))
-    status = batch_clean(lines, output_dir(spark, "batch_clean"))
-    headless = missing_header.where(F.col("first") > 1).join(status.select("file_id"), "file_id", "left_anti").select(
-        "file_id", "file_name", F.lit("error").alias("status"), F.lit("no header line").alias("message"),
-        F.lit(0).cast("bigint").alias("rows_in"), F.lit(None).cast("bigint").alias("rows_out"), F.lit(None).cast("int").alias("cols_out"))
-    return status.unionByName(headless)
+    out = output_dir(spark, "batch_clean", run)
+    schema = "file_id bigint, file_name string, status string, message string, rows_in bigint, rows_out bigint, cols_out int"
+
+    def recorded() -> DataFrame | None:
+        return spark.read.schema(schema).parquet(f"{out}/recorded/*") if path_exists(spark, f"{out}/recorded") else None
+
+    for group in range(groups):
+        step = uuid.uuid4().hex
+        part = lines.where(F.pmod(F.xxhash64("file_id"), F.lit(groups)) == group)
+        done = recorded()
+        status = batch_clean(part, f"{out}/{step}", done)
+        headless = part.groupBy("file_id").agg(F.min("file_name").alias("file_name"), F.min("line_no").alias("first")).where("first > 1")
+        headless = headless.select("file_id", "file_name", F.lit("error").alias("status"), F.lit("no header line").alias("message"),
+                                   F.lit(0).cast("bigint").alias("rows_in"), F.lit(None).cast("bigint").alias("rows_out"),
+                                   F.lit(None).cast("int").alias("cols_out"))
+        status.unionByName(headless).write.parquet(f"{out}/recorded/{step}")
+    every = recorded()
+    best = every.groupBy("file_id").agg(F.max_by(F.struct(*every.columns[1:]), F.col("status")).alias("s"))
+    return best.select("file_id", "s.*")

@@ -108,7 +108,7 @@ def column_catalog_write(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "column_catalog")
     rows = write_and_read(records, f"{out}/columns")
     dataset = loaded.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(ORDERS).alias("name"), F.col("row_count").cast("int"), F.lit(len(raw.columns)).alias("column_count"),
+        F.lit(ORDERS).alias("name"), F.col("row_count").cast("bigint"), F.lit(len(raw.columns)).alias("column_count"),
         F.lit("processed").alias("status"), F.current_timestamp().alias("updated_at"))
     dataset.write.parquet(f"{out}/dataset")
     return rows

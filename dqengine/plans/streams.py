@@ -9,7 +9,6 @@ from dqengine.operators import catalog as CAT
 from dqengine.operators import compare as CMP
 from dqengine.operators import rules as R
 from dqengine.plans.common import ORDERS, output_dir, read_table
-from dqengine.session import shared_dir
 from dqengine.sources.tables import table_path
 from dqengine.streaming import orders as S
 
@@ -19,14 +18,9 @@ def _order_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int
     return S.read_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
 
 
-def _run_dir(spark: SparkSession, job: str, run: str | None) -> str:
-    """The folder of a named run, which a later call with the same name goes on with, or a fresh one."""
-    return f"{shared_dir(spark)}/dqengine/{job}/{run}" if run else output_dir(spark, job)
-
-
 def stream_clean_orders(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order rows cleaned row by row as they arrive and appended to a cleaned table."""
-    out = _run_dir(spark, "stream_clean_orders", run)
+    out = output_dir(spark, "stream_clean_orders", run)
     stream = S.clean_orders_rows(_order_stream(spark, base_dir, max_files_per_trigger))
     S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{out}/table")
@@ -34,7 +28,7 @@ def stream_clean_orders(spark: SparkSession, base_dir: str, run: str | None = No
 
 def stream_dedup_orders(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct order row written once, whatever micro-batches its copies arrive in."""
-    out = _run_dir(spark, "stream_dedup_orders", run)
+    out = output_dir(spark, "stream_dedup_orders", run)
     stream = S.dedup_rows_stream(_order_stream(spark, base_dir, max_files_per_trigger))
     S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{out}/table")
@@ -44,7 +38,7 @@ def stream_violation_counts(spark: SparkSession, base_dir: str, run: str | None
     """Violations per rule and ingest hour, updated while order rows arrive."""
     stream = _order_stream(spark, base_dir, max_files_per_trigger)
     rules = R.runnable_rules(R.rules_from_table(read_table(spark, base_dir, "quality_rules")), stream.columns)
-    out = _run_dir(spark, "stream_violation_counts", run)
+    out = output_dir(spark, "stream_violation_counts", run)
     counts = S.hourly_violations(S.violation_events(stream, rules))
     S.run_updates(counts, f"{out}/updates", f"{out}/_checkpoint")
     current = S.latest_updates(spark, f"{out}/updates", ["rule_id", "window_start"], "violations", counts.schema)
@@ -54,11 +48,10 @@ def stream_violation_counts(spark: SparkSession, base_dir: str, run: str | None
 def cell_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changed cells per column between the latest order versions and their stream-cleaned rows.
 
-    The stream cleaning is row-local, so its rows are computed here with the same function in batch.
+    The stream cleaning is row-local, so the latest versions are cleaned and compared in one projection.
     """
-    orders = read_table(spark, base_dir, ORDERS)
-    latest = CAT.latest_versions(orders, "order_id", "ingested_at")
-    cleaned = S.clean_orders_rows(orders).dropDuplicates()
-    after = cleaned.join(latest.select("order_id", "ingested_at"), ["order_id", "ingested_at"], "left_semi")
     cols = ["customer_id", "customer_name", "email", "order_date", "delivery_date", "status"]
-    return CMP.cell_diff(latest, after, "order_id", cols, 5)
+    orders = read_table(spark, base_dir, ORDERS).select("order_id", "ingested_at", *cols)
+    cleaned = S.cleaned_columns()
+    latest = CAT.latest_versions(orders, "order_id", "ingested_at").where(F.col("order_id") == cleaned["order_id"])
+    return CMP.changed_cells(latest, F.col("order_id"), {c: (F.col(c), cleaned[c].cast("string")) for c in cols}, 5)

@@ -45,8 +45,7 @@ def order_rules(spark: SparkSession, base_dir: str) -> list[R.Rule]:
 def rule_condition_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per supplied rule: whether its condition is in the safe grammar and names existing columns."""
     cols = read_table(spark, base_dir, ORDERS).columns
-    data = R.check_rules(order_rules(spark, base_dir), cols)
-    return spark.createDataFrame(data, "rule_id string, accepted boolean, columns_exist boolean")
+    return R.condition_check(read_table(spark, base_dir, "quality_rules"), cols)
 
 
 def masked_orders(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[R.Rule]]:

@@ -50,6 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job below the shared folder."""
-    return f"{shared_dir(spark)}/dqengine/{job}/{uuid.uuid4().hex}"
+def output_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of a named run of a job below the shared folder, which later calls go on with, or a fresh one."""
+    return f"{shared_dir(spark)}/dqengine/{job}/{run or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

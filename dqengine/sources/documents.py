@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqengine.session import output_dir
+from dqengine.sources.tables import write_and_read
+
 LONG_SCHEMA = "doc_id bigint, rec_no bigint, field string, value string"
 
 
@@ -114,21 +117,21 @@ def xml_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def flatten_records(records: DataFrame) -> DataFrame:
     """Long records with nested JSON objects expanded to dotted field names (a.b.c), arrays kept as JSON text.
 
-    Each level explodes object values into their members and is persisted, so a level is computed once;
+    Each level explodes object values into their members and is stored, so a level is computed once;
     flattening stops when no object values remain. Afterwards every record of a document gets every field
     of that document (missing ones NULL), as for the unflattened records.
     """
-    from pyspark import StorageLevel
-
+    out = output_dir(records.sparkSession, "flattened")
+    level = 0
     members = F.from_json(F.col("value"), "map<string,string>")
     is_obj = _starts(F.col("value"), "{") & members.isNotNull()
-    cur = records.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = write_and_read(records.withColumn("_obj", F.coalesce(is_obj, F.lit(False))), f"{out}/{level}")
     while not cur.where("_obj").isEmpty():
         nested = cur.where("_obj").select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
             "doc_id", "rec_no", F.concat_ws(".", "field", "k").alias("field"), F.col("v").alias("value"))
         nxt = cur.where(~F.col("_obj")).drop("_obj").unionByName(nested)
-        nxt = nxt.withColumn("_obj", F.coalesce(is_obj, F.lit(False))).persist(StorageLevel.MEMORY_AND_DISK)
-        cur = nxt
+        level += 1
+        cur = write_and_read(nxt.withColumn("_obj", F.coalesce(is_obj, F.lit(False))), f"{out}/{level}")
     cur = cur.drop("_obj")
     present = cur.where(F.col("value").isNotNull() | ~F.col("field").contains(".")).select("doc_id", "rec_no", "field", "value")
     fields = present.select("doc_id", "field").distinct()

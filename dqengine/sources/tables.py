@@ -19,3 +19,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a table as an uploaded file is loaded: string cells trimmed and null tokens turned into NULL."""
     return normalize_nulls(read_table(spark, base_dir, name))
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a DataFrame as Parquet to path and read it back with its schema (an empty result reads back empty).
+
+    Reading the written files cuts the lineage: later steps and statistics start from stored rows.
+    """
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,7 +25,15 @@ def delimited_line(values: Column, sep: str) -> Column:
 
 def json_line(header: Column, values: Column) -> Column:
     """One JSON object per row, keys in header order, NULL cells as null, non-ASCII kept."""
-    return F.to_json(F.map_from_arrays(header, values), {"ignoreNullFields": "false"})
+    cells = F.transform(F.arrays_zip(header.alias("h"), values.alias("v")), lambda z: F.concat(
+        _json_text(z["h"]), F.lit(":"), F.when(z["v"].isNull(), F.lit("null")).otherwise(_json_text(z["v"]))))
+    return F.concat(F.lit("{"), F.array_join(cells, ","), F.lit("}"))
+
+
+def _json_text(v: Column) -> Column:
+    """A text as a quoted JSON string."""
+    wrapped = F.to_json(F.array(v))
+    return F.substring(wrapped, F.lit(2), F.length(wrapped) - 2)
 
 
 def xml_tag(name: Column) -> Column:

@@ -7,7 +7,7 @@ repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -16,6 +16,7 @@ from dqengine.functions.nulls import normalize_text, trim_nulls
 from dqengine.functions.numbers import parse_money
 from dqengine.functions.text import title_case
 from dqengine.operators import rules as R
+from dqengine.session import path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,18 +28,22 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def clean_orders_rows(df: DataFrame) -> DataFrame:
+def cleaned_columns() -> dict[str, Column]:
     """Row-local order cleaning: ids normalised, names title-cased, e-mail lower-cased, dates and prices parsed."""
-    return df.select(
-        normalize_text(F.col("order_id")).alias("order_id"),
-        normalize_text(F.col("customer_id")).alias("customer_id"),
-        title_case(normalize_text(F.col("customer_name"))).alias("customer_name"),
-        F.lower(trim_nulls(F.col("email"))).alias("email"),
-        parse_date(normalize_text(F.col("order_date"))).alias("order_date"),
-        parse_date(normalize_text(F.col("delivery_date"))).alias("delivery_date"),
-        parse_money(normalize_text(F.col("list_price"))).alias("list_price_value"),
-        trim_nulls(F.col("status")).alias("status"),
-        F.col("ingested_at"))
+    return {
+        "order_id": normalize_text(F.col("order_id")),
+        "customer_id": normalize_text(F.col("customer_id")),
+        "customer_name": title_case(normalize_text(F.col("customer_name"))),
+        "email": F.lower(trim_nulls(F.col("email"))),
+        "order_date": parse_date(normalize_text(F.col("order_date"))),
+        "delivery_date": parse_date(normalize_text(F.col("delivery_date"))),
+        "list_price_value": parse_money(normalize_text(F.col("list_price"))),
+        "status": trim_nulls(F.col("status")),
+        "ingested_at": F.col("ingested_at")}
+
+
+def clean_orders_rows(df: DataFrame) -> DataFrame:
+    return df.select(*[column.alias(name) for name, column in cleaned_columns().items()])
 
 
 def dedup_rows_stream(df: DataFrame) -> DataFrame:
@@ -65,12 +70,6 @@ def hourly_violations(events: DataFrame) -> DataFrame:
             .select("rule_id", F.col("w.start").alias("window_start"), "violations"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_to_table(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now into Parquet files at `out` (exactly once through the checkpoint)."""
     q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
@@ -95,5 +94,5 @@ def latest_updates(spark: SparkSession, out: str, keys: list[str], value: str, s
         updates = spark.read.parquet(out)
     else:
         full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        updates = spark.read.schema(full).parquet(out) if _exists(spark, out) else spark.createDataFrame([], full)
+        updates = spark.read.schema(full).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], full)
     return updates.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))

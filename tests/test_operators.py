@@ -146,3 +146,24 @@ def test_find_join_pairs_finds_renamed_keys(spark):
     ref = spark.createDataFrame([(f" k{i} ", f"name{i}") for i in range(7)], "customer_id string, name string")
     got = {(r["main_column"], r["ref_column"]): r["confidence"] for r in find_join_pairs(main, ref).collect()}
     assert got == {("cust_code", "customer_id"): 0.7}
+
+
+def test_imputation_leaves_identifiers_alone(spark):
+    df = spark.createDataFrame([("k", 1.0, 3), (None, None, 4), ("k", 2.0, 5)], "sku string, price double, stock int")
+    filled, values = I.impute_median_mode(df, identifiers=("sku",))
+    assert sorted((tuple(r) for r in filled.collect()), key=str) == sorted([("k", 1.0, 3.0), (None, 1.5, 4.0), ("k", 2.0, 5.0)], key=str)
+    assert values == {"price": 1.5}
+
+
+def test_each_reference_is_read_once(spark, tmp_path):
+    from dqengine.operators.enrich import enrich
+    main = spark.createDataFrame([(i, "hot" if i % 2 else str(i), "p") for i in range(2000)], "id int, cust string, prod string")
+    tables = {"main": main, "c": spark.createDataFrame([("HOT", 1)], "cust string, x int"), "p": spark.createDataFrame([("p", 2)], "prod string, y int")}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    main, c, p = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
+    one, _, _ = enrich(main, c, ["cust"], hot_share=0.1)
+    two, _, _ = enrich(one, p, ["prod"], hot_share=0.1, keys_from=main)
+    reads = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (one, two)]
+    assert reads == [2, 3]
+    assert two.where("x = 1 and y = 2").count() == 1000 and two.count() == 2000

@@ -63,6 +63,8 @@ def test_merge_latest_keeps_newest_and_ignores_replays(spark):
     CAT.merge_latest(spark, target, new, "order_id", "ingested_at")
     current = {r["order_id"]: r["status"] for r in CAT.read_latest(spark, target).collect()}
     assert current == {"o1": "late", "o2": "x"}
+    CAT.merge_latest(spark, target, old, "order_id", "ingested_at", ("status",))
+    assert {r["order_id"]: r["status"] for r in CAT.read_latest(spark, target).collect()} == {"o1": "early", "o2": "x"}
 
 
 def test_late_rows_count_and_a_named_run_goes_on(spark, sf0001, tmp_path):
