@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dqengine.llm.components import components
 from dqengine.llm.prefilter import likely_in
-from dqengine.llm.shingles import blocks, mix, shingle_hashes, shingle_sets
+from dqengine.llm.shingles import blocks, mix, shingle_sets
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
