@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqengine.llm.prefilter import likely_in
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -29,7 +30,8 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IDENTIFIER = r"""(?<![^\s"'(<\[=:,;])[^\s"'()<>\[\]=:,;0-9@]{0,40}+[0-9@][^\s"'()<>\[\]=:,;]*+"""
-_PHRASE = r"(\S+\s+\S+)\s*$"
+# Prose is split where an identifier can start: at white space and after opening characters, which stay with the word.
+_BREAK = r"""\s+|(?<=["'(<\[=:,;])(?![\s"'(<\[=:,;])"""
 _SPANS = "array<struct<start:bigint,end:bigint,value:string,lead:string>>"
 _LEAD = 80
 
@@ -86,6 +88,16 @@ def known_formats(text: Column) -> Column:
     return F.array_sort(F.concat(*[named(spans, kind) for kind, spans in enumerate(parts.values())]))
 
 
+def _words(text: Column) -> Column:
+    """The lower-cased words of a text. The last one is empty if an identifier can follow the text."""
+    return F.split(F.lower(text), _BREAK)
+
+
+def _phrase(lead: Column) -> Column:
+    """The last two words before an identifier, or an empty string."""
+    return F.regexp_extract(F.array_join(F.slice(_words(lead), -3, 3), " "), r"^(\S+ \S+) $", 1)
+
+
 def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     """(phrase, value, kind) of unknown identifiers that confident phrases announce.
 
@@ -98,10 +110,10 @@ def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     if support.isEmpty():
         return none
     # Phrases of ordinary prose stand before an identifier now and then; only those that mostly do are kept.
-    words = F.split(F.lower("text"), r"\s+")
+    words = _words(F.col("text"))
     both = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("b"))
-    uses = (docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
-            .join(support.select("phrase"), "phrase", "left_semi").groupBy("phrase").agg(F.count("*").alias("uses")))
+    prose = docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
+    uses = likely_in(prose, "phrase", support).groupBy("phrase").agg(F.count("*").alias("uses"))
     specific = write_and_read(support.join(uses, "phrase").where(F.col("announces") >= SPECIFIC * F.col("uses")).select("phrase"), f"{path}/specific")
     if specific.isEmpty():
         return none
@@ -133,8 +145,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
         return (F.length(word["value"]) >= 5) & ~F.exists("known", lambda k: (k["start"] < word["end"]) & (word["start"] < k["end"]))
 
     free = stored.select("row", F.inline(F.filter("words", is_free))).withColumn("kind", F.lit(None).cast("int"))
-    phrase = F.regexp_replace(F.regexp_extract(F.lower("lead"), _PHRASE, 1), r"\s+", " ")
-    seen = (stored.select("row", F.inline("known")).unionByName(free).withColumn("phrase", phrase).where("phrase <> ''").drop("lead"))
+    seen = (stored.select("row", F.inline("known")).unionByName(free).withColumn("phrase", _phrase(F.col("lead"))).where("phrase <> ''").drop("lead"))
     further = _announced(seen, docs, path)
     spans = (seen.where("kind is null").drop("kind").join(further, ["phrase", "value"])
              .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value"))).alias("further")))

@@ -125,3 +125,16 @@ def test_personal_data_formats_and_phrases(spark):
     assert [(s["value"], KINDS[s["kind"]]) for s in found[len(texts) - 2].further] == [("someone7@home", "email")]
     assert found[len(texts) - 1].further == []
     assert personal_data(docs.where("false")).collect() == []
+
+
+def further(spark, texts):
+    """What phrases announce in each text, as (value, kind)."""
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[(s["value"], KINDS[s["kind"]]) for s in r.further] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_phrases_may_touch_the_identifier(spark):
+    """All identifiers here are made up for the test."""
+    known = [t for i in range(9) for t in (f"the server id=10.0.0.{i} is up", f"his mail:user{i}@mail.example works", f'the "<host{i}@mail.example>" wrote')]
+    unknown = ["the server id=node-77 is up", "his mail: someone7@home works", 'the "<relay-12>" wrote', "the server ids are 12345"]
+    assert further(spark, known + unknown)[-4:] == [[("node-77", "ip")], [("someone7@home", "email")], [("relay-12", "email")], []]
