@@ -32,6 +32,9 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IDENTIFIER = r"""(?<![^\s"'(<\[=:,;])[^\s"'()<>\[\]=:,;0-9@]{0,40}+[0-9@][^\s"'()<>\[\]=:,;]*+"""
 # Prose is split where an identifier can start: at white space and after opening characters, which stay with the word.
 _BREAK = r"""\s+|(?<=["'(<\[=:,;])(?![\s"'(<\[=:,;])"""
+# Words with a digit or @ differ from record to record, so in phrases all of them, and the start of a text, are the same word.
+_VARIES = r"""(?<![^\s"'(<\[=:,;])[^\s"'(<\[=:,;0-9@]*+[0-9@][^\s"'(<\[=:,;]*+"""
+START = "0 "
 _SPANS = "array<struct<start:bigint,end:bigint,value:string,lead:string>>"
 _LEAD = 80
 
@@ -39,16 +42,20 @@ _LEAD = 80
 def found(text: Column, pattern: str) -> Column:
     """(start, end, value, lead) of all matches, from the lengths of the matches and of the text between them.
 
-    lead is the last part of the text since the match before.
+    lead is the last part of the text before the match, which may hold other matches. START stands before the text.
     """
     values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(START).alias("before"), F.array().cast(_SPANS).alias("spans"))
+
+    def last(part: Column) -> Column:
+        return F.right(part, F.lit(_LEAD))
 
     def add(so_far: Column, pair: Column) -> Column:
         first = so_far["at"] + F.length(pair["between"])
         end = first + F.length(pair["value"])
-        span = F.struct(first.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["between"], F.lit(_LEAD)).alias("lead"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        lead = last(F.concat(so_far["before"], last(pair["between"])))
+        span = F.struct(first.alias("start"), end.alias("end"), pair["value"].alias("value"), lead.alias("lead"))
+        return F.struct(end.alias("at"), last(F.concat(lead, last(pair["value"]))).alias("before"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
     pairs = F.arrays_zip(values.alias("value"), F.slice(between, 1, F.size(values)).alias("between"))
     return F.aggregate(pairs, start, add, lambda done: done["spans"])
@@ -90,12 +97,12 @@ def known_formats(text: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """The lower-cased words of a text. The last one is empty if an identifier can follow the text."""
-    return F.split(F.lower(text), _BREAK)
+    return F.split(F.regexp_replace(F.lower(text), _VARIES, "0"), _BREAK)
 
 
 def _phrase(lead: Column) -> Column:
-    """The last two words before an identifier, or an empty string."""
-    return F.regexp_extract(F.array_join(F.slice(_words(lead), -3, 3), " "), r"^(\S+ \S+) $", 1)
+    """The last two words before an identifier, or an empty string if neither is a word of its own."""
+    return F.regexp_extract(F.array_join(F.slice(_words(lead), -3, 3), " "), r"""^(?=.*[^\s0"'(<\[=:,;])(\S+ \S+) $""", 1)
 
 
 def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -110,7 +117,7 @@ def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     if support.isEmpty():
         return none
     # Phrases of ordinary prose stand before an identifier now and then; only those that mostly do are kept.
-    words = _words(F.col("text"))
+    words = _words(F.concat(F.lit(START), "text"))
     both = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("b"))
     prose = docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
     uses = likely_in(prose, "phrase", support).groupBy("phrase").agg(F.count("*").alias("uses"))

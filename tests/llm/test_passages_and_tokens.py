@@ -138,3 +138,10 @@ def test_phrases_may_touch_the_identifier(spark):
     known = [t for i in range(9) for t in (f"the server id=10.0.0.{i} is up", f"his mail:user{i}@mail.example works", f'the "<host{i}@mail.example>" wrote')]
     unknown = ["the server id=node-77 is up", "his mail: someone7@home works", 'the "<relay-12>" wrote', "the server ids are 12345"]
     assert further(spark, known + unknown)[-4:] == [[("node-77", "ip")], [("someone7@home", "email")], [("relay-12", "email")], []]
+
+
+def test_phrases_may_follow_other_numbers(spark):
+    """All identifiers here are made up for the test."""
+    known = [f"claim {4000 + i} code user{i}@mail.example" for i in range(9)] + [f"10.0.0.{i} 10.0.1.{i} 10.0.2.{i}" for i in range(9)]
+    unknown = ["claim 4711 code QX-88121", "code QX-88122", "10.0.0.1 10.0.0.2 12345"]
+    assert further(spark, known + unknown)[-3:] == [[("QX-88121", "email")], [("QX-88122", "email")], []]
