@@ -3,8 +3,9 @@
 Formats find e-mail addresses, IP addresses, payment cards (checked by their check digit) and phone numbers.
 They miss identifiers written in other ways. The phrases before known ones help: from the formats' finds as
 seeds, a phrase gains confidence with the share of known identifiers among what follows it, and an unknown
-identifier gains confidence from the phrases before it. A few rounds of this over the table of (phrase,
-identifier) pairs find further identifiers; only phrases that mostly announce identifiers count.
+identifier gains confidence from the phrases before it. Confident ones count as known in the next round, where
+they bring in further phrases. A few rounds of this over the table of (phrase, identifier) pairs find further
+identifiers; only phrases that mostly announce identifiers count.
 
 All of it is expressions, joins and aggregations. Positions count characters, and ends are exclusive.
 """
@@ -105,34 +106,43 @@ def _phrase(lead: Column) -> Column:
     return F.regexp_extract(F.array_join(F.slice(_words(lead), -3, 3), " "), r"""^(?=.*[^\s0"'(<\[=:,;])(\S+ \S+) $""", 1)
 
 
+def _specific(phrases: DataFrame, docs: DataFrame) -> DataFrame:
+    """The phrases (phrase, announces) that mostly stand before an identifier; those of ordinary prose do so now and then."""
+    words = _words(F.concat(F.lit(START), "text"))
+    both = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("b"))
+    prose = docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
+    uses = likely_in(prose, "phrase", phrases).groupBy("phrase").agg(F.count("*").alias("uses"))
+    return phrases.join(uses, "phrase").where(F.col("announces") >= SPECIFIC * F.col("uses")).select("phrase")
+
+
 def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
-    """(phrase, value, kind) of unknown identifiers that confident phrases announce.
+    """(value, kind) of identifiers that confident phrases announce.
 
     seen has a row for each identifier-like word with a phrase before it: phrase, value and, if known, kind.
     """
-    pairs = write_and_read(seen.groupBy("phrase", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n")), f"{path}/pairs")
-    support = pairs.groupBy("phrase").agg(F.count("kind").alias("known"), F.sum("n").alias("announces")).where(F.col("known") >= FEWEST_KNOWN)
-    support = write_and_read(support, f"{path}/support")
-    none = pairs.where("false").select("phrase", "value", F.col("kind"))
-    if support.isEmpty():
-        return none
-    # Phrases of ordinary prose stand before an identifier now and then; only those that mostly do are kept.
-    words = _words(F.concat(F.lit(START), "text"))
-    both = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("b"))
-    prose = docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
-    uses = likely_in(prose, "phrase", support).groupBy("phrase").agg(F.count("*").alias("uses"))
-    specific = write_and_read(support.join(uses, "phrase").where(F.col("announces") >= SPECIFIC * F.col("uses")).select("phrase"), f"{path}/specific")
-    if specific.isEmpty():
-        return none
-    pairs = write_and_read(pairs.join(specific, "phrase").withColumn("belief", F.col("kind").isNotNull().cast("double")), f"{path}/belief0")
+    pairs = write_and_read(seen.groupBy("phrase", "value").agg(F.max("kind").alias("named"), F.count("*").alias("n")), f"{path}/pairs")
+    values = pairs.where("named is not null").groupBy("value").agg(F.lit(1.0).alias("belief"), F.max("named").alias("kind"), F.lit(False).alias("announced"))
+    tried = specific = pairs.where("false").select("phrase")
     for turn in range(1, ROUNDS + 1):
-        by_phrase = write_and_read(pairs.groupBy("phrase").agg(F.avg("belief").alias("trust"), F.mode("kind", True).alias("says")), f"{path}/phrases{turn}")
-        judged = pairs.join(by_phrase, "phrase")
-        by_value = write_and_read(judged.groupBy("value").agg(
-            F.when(F.count("kind") > 0, 1.0).otherwise(1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))).alias("belief"),
-            F.max_by("says", F.struct("trust", "says")).alias("guess")), f"{path}/values{turn}")
-        pairs = write_and_read(pairs.drop("belief", "guess").join(by_value, "value"), f"{path}/belief{turn}")
-    return pairs.where((F.col("belief") >= CONFIDENT) & F.col("kind").isNull()).select("phrase", "value", F.col("guess").alias("kind"))
+        # Identifiers found in earlier rounds count as known, so the phrases before them become patterns too.
+        sure = F.col("belief") >= CONFIDENT
+        phrases = pairs.join(values, "value", "left").groupBy("phrase").agg(
+            F.count_if(sure).alias("known"), F.avg(F.coalesce("belief", F.lit(0.0))).alias("trust"),
+            F.mode(F.when(sure, F.col("kind")), True).alias("says"), F.sum("n").alias("announces"))
+        phrases = write_and_read(phrases.where(F.col("known") >= FEWEST_KNOWN), f"{path}/phrases{turn}")
+        fresh = write_and_read(phrases.join(tried, "phrase", "left_anti").select("phrase", "announces"), f"{path}/fresh{turn}")
+        if not fresh.isEmpty():
+            tried = tried.union(fresh.select("phrase"))
+            specific = specific.union(write_and_read(_specific(fresh, docs), f"{path}/specific{turn}"))
+        if specific.isEmpty():
+            break
+        patterns = phrases.join(specific, "phrase", "left_semi").select("phrase", "trust", "says")
+        doubt = 1 - F.coalesce("trust", F.lit(0.0))
+        values = write_and_read(pairs.join(patterns, "phrase", "left").groupBy("value").agg(
+            F.when(F.count("named") > 0, 1.0).otherwise(1 - F.exp(F.sum(F.log(F.greatest(doubt, F.lit(1e-9)))))).alias("belief"),
+            F.coalesce(F.max("named"), F.max_by("says", F.struct("trust", "says"))).alias("kind"),
+            (F.count("trust") > 0).alias("announced")).where("belief > 0"), f"{path}/values{turn}")
+    return values.where(F.col("announced") & (F.col("belief") >= CONFIDENT)).select("value", "kind")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -152,9 +162,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
         return (F.length(word["value"]) >= 5) & ~F.exists("known", lambda k: (k["start"] < word["end"]) & (word["start"] < k["end"]))
 
     free = stored.select("row", F.inline(F.filter("words", is_free))).withColumn("kind", F.lit(None).cast("int"))
-    seen = (stored.select("row", F.inline("known")).unionByName(free).withColumn("phrase", _phrase(F.col("lead"))).where("phrase <> ''").drop("lead"))
+    seen = stored.select("row", F.inline("known")).unionByName(free).select(_phrase(F.col("lead")).alias("phrase"), "value", "kind").where("phrase <> ''")
     further = _announced(seen, docs, path)
-    spans = (seen.where("kind is null").drop("kind").join(further, ["phrase", "value"])
+    # What is found behind one phrase is marked wherever it stands.
+    spans = (likely_in(free.drop("kind", "lead"), "value", further).join(further, "value")
              .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value"))).alias("further")))
     known = F.transform("known", lambda k: k.dropFields("lead"))
     return stored.join(spans, "row", "left").select("doc_id", known.alias("known"), F.coalesce("further", F.array().cast(spans.schema["further"].dataType)).alias("further"))

@@ -145,3 +145,12 @@ def test_phrases_may_follow_other_numbers(spark):
     known = [f"claim {4000 + i} code user{i}@mail.example" for i in range(9)] + [f"10.0.0.{i} 10.0.1.{i} 10.0.2.{i}" for i in range(9)]
     unknown = ["claim 4711 code QX-88121", "code QX-88122", "10.0.0.1 10.0.0.2 12345"]
     assert further(spark, known + unknown)[-3:] == [[("QX-88121", "email")], [("QX-88122", "email")], []]
+
+
+def test_found_identifiers_bring_in_further_phrases(spark):
+    """All identifiers here are made up for the test."""
+    known = [f"please write to user{i}@mail.example today" for i in range(12)]
+    first = [t for i in range(4) for t in (f"please write to desk-{i}00 today", f"she asked for desk-{i}00 twice")]
+    unknown = ["she asked for desk-900 twice", "desk-900 is closed", "it took 12345 days"]
+    found = further(spark, known + first + unknown)
+    assert found[len(known):] == [[(f"desk-{i}00", "email")] for i in range(4) for _ in range(2)] + [[("desk-900", "email")]] * 2 + [[]]
