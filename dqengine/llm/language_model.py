@@ -1,14 +1,10 @@
-"""Probability of documents under a word model that can spell words it has never seen.
+"""Probability of documents under a model that spells every word with the pieces of a subword vocabulary.
 
-Training documents give word counts. Every seen word gives up DISCOUNT of its count, and what they give up
-goes to the subword lattice, which spreads it over all words by the sum of their spellings' probabilities.
-The pieces are those of an existing vocabulary; their probabilities start from the vocabulary's scores and
-are set by how the distinct training words are spelled best. So a word's probability is
-
-    (max(count - DISCOUNT, 0) + DISCOUNT * distinct words * lattice) / all training tokens
-
-and adds up to one over all possible words. Words are compared with A-Z lower-cased. Each document ends with
-an end token.
+A word's probability is the sum over all its spellings, each weighted by the probabilities of its pieces. The
+pieces are those of an existing vocabulary; their probabilities start from the vocabulary's scores and are set by
+how the words of the training documents are spelled best, each word as often as it occurs. Words never seen are
+scored in the same way. Words are compared with A-Z lower-cased. Each document ends with an end token, which is
+a piece of its own.
 
 Up to HEAD of the most frequent words are sent to every task. The others, none of them frequent, are joined to the
 table of words, so no key is hot and no table has to fit in one task.
@@ -25,12 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqengine.llm.lattice import SpellingLattice, normalised
+from dqengine.llm.lattice import MARK, SpellingLattice, normalised
 from dqengine.llm.shingles import blocks
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
-DISCOUNT = 0.75
 HEAD = 100_000
 HEAD_LENGTH = 64
 END = "\n"
@@ -61,15 +56,17 @@ def _word_table(docs: DataFrame, scores: dict[str, float], path: str) -> DataFra
     words = write_and_read(counted.groupBy("word").agg(F.sum(F.when(F.col("trains"), F.col("count")).otherwise(0)).alias("count")),
                            f"{path}/counts")
 
+    scores = normalised({**scores, MARK + END: max(scores.values())})
+
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice, counts = SpellingLattice(scores), Counter()
         for pdf in batches:
-            counts.update(lattice.pieces(pdf["word"]))
+            counts.update(lattice.pieces(pdf["word"], dict(zip(pdf["word"], pdf["count"].tolist(), strict=True))))
         if counts:
             yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
 
     # Bounded by the vocabulary: only its pieces count.
-    used = words.where("count > 0").select("word").mapInPandas(spell, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    used = words.where("count > 0").mapInPandas(spell, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     known = docs.sparkSession.createDataFrame([(p,) for p in scores], "piece string")
     seen = {r.piece: r.n for r in used.join(known, "piece", "left_semi").collect()}
     trained = normalised({p: math.log(seen.get(p, 0) + 0.1) for p in scores})
@@ -90,13 +87,7 @@ def _scored(words: DataFrame) -> tuple[DataFrame, int]:
     """(word, known, base, score) with log10 probabilities, and the number of training tokens."""
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     base = F.log10((F.col("count") + 1) / float(total + distinct + 1))
-    if total:
-        own, left = F.greatest(F.col("count") - DISCOUNT, F.lit(0.0)) / float(total), DISCOUNT * distinct / total
-        # A very long word's lattice probability is below the smallest double, so its logarithm is kept where it stands alone.
-        score = F.when(own > 0, F.log10(own + left * F.pow(F.lit(10.0), "spelled"))).otherwise(F.col("spelled") + math.log10(left))
-    else:
-        score = F.col("spelled")
-    return words.select("word", (F.col("count") > 0).cast("long").alias("known"), "count", base.alias("base"), score.alias("score")), total
+    return words.select("word", (F.col("count") > 0).cast("long").alias("known"), "count", base.alias("base"), F.col("spelled").alias("score")), total
 
 
 def _frequent(words: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 from sentencepiece import SentencePieceProcessor
 
@@ -93,14 +93,14 @@ class SpellingLattice:
         """Number of pieces (or bytes) in each word's most probable spelling."""
         return {word: stack[-1][2] for word, stack in self._best(words)}
 
-    def pieces(self, words: Iterable[str]) -> Counter[str]:
-        """How often each piece stands in the most probable spellings of the words."""
+    def pieces(self, words: Iterable[str], times: Mapping[str, int] | None = None) -> Counter[str]:
+        """How often each piece stands in the most probable spellings of the words, each of which counts once or as given."""
         counts: Counter[str] = Counter()
         for plain, stack in self._best(words):
-            word, end = MARK + plain, len(plain) + 1
+            word, end, n = MARK + plain, len(plain) + 1, times[plain] if times else 1
             while end:
                 start = stack[end][1]
-                counts[word[start:end]] += 1
+                counts[word[start:end]] += n
                 end = start
         return counts
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dqengine.llm.language_model import DISCOUNT, score_documents
+from dqengine.llm.language_model import score_documents
 from dqengine.llm.lattice import SpellingLattice, normalised
 from dqengine.llm.mixing import mix, plan_mix, with_copies
 from dqengine.llm.quality import quality
@@ -55,10 +55,22 @@ def test_language_model_base_is_exact_and_score_is_a_distribution(spark, monkeyp
         row = found[doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
-    assert found[4].score >= math.log10((counts["\n"] - DISCOUNT) / total) and found[3].score < found[2].score
+    assert found[4].score >= math.log10((counts["\n"] - 0.75) / total) and found[3].score < found[2].score
     assert score_documents(docs.where("false"), PIECES, F.col("trains")).collect() == []
 
 
+def test_language_model_sums_the_spellings_of_seen_words_too(spark):
+    docs = spark.createDataFrame([(1, "ab " * 50 + "ba"), (2, "ab"), (3, "ab ab"), (4, None)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_documents(docs, PIECES, F.lit(True)).collect()}
+    pieces = normalised({**PIECES, "▁\n": max(PIECES.values())})
+    words = {"ab": 53, "ba": 1, "\n": 4}
+    seen = SpellingLattice(pieces).pieces(words, words)
+    lattice = SpellingLattice(normalised({p: math.log(seen[p] + 0.1) for p in pieces}))
+    expected = {w: s / math.log(10) for w, s in lattice.marginals(words).items()}
+    assert found[4] == pytest.approx(expected["\n"])
+    assert found[2] == pytest.approx(expected["ab"] + expected["\n"]) and found[3] == pytest.approx(2 * expected["ab"] + expected["\n"])
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choices(["a", "b", "c", None], [60, 20, 15, 5])[0]) for i in range(3000)]
