@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from dqengine.llm.decontamination import benchmark_passages
 from dqengine.llm.language_model import score_documents
 from dqengine.llm.lattice import piece_scores
+from dqengine.llm.lexical_search import search
 from dqengine.llm.mixing import n_words, plan_mix, with_copies
 from dqengine.llm.near_duplicates import near_duplicates
 from dqengine.llm.personal_data import KINDS
 from dqengine.llm.personal_data import personal_data as find_personal_data
 from dqengine.llm.quality import quality
+from dqengine.llm.sharding import shuffle_into_shards
 from dqengine.llm.token_counts import token_counts
 from dqengine.llm.token_files import read_token_files, write_token_files
 from dqengine.llm.toxicity import toxicity
@@ -108,3 +110,17 @@ def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the probability of each category, and whether it is toxic."""
     return toxicity(_table(spark, base_dir, "documents"), toxic_labels(_table(spark, base_dir, "labels")), TOXIC_CATEGORIES)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best."""
+    return search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def shards(spark: SparkSession, base_dir: str, count: int = 8) -> DataFrame:
+    """Per document: its size with a line end, the checksum of its text, and its place in evenly filled shards."""
+    text = F.coalesce("text", F.lit(""))
+    slim = _table(spark, base_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                       F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = shuffle_into_shards(slim, ["doc_id", "text_crc32"], count)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
