@@ -24,20 +24,21 @@ ROUNDS = 3
 CONFIDENT = 0.6
 FEWEST_KNOWN = 3
 SPECIFIC = 0.5
+SHORTEST = 5
 
 # Written so that each run of characters is tried once: a match starts where its run starts or the last match ended.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_IDENTIFIER = r"""(?<![^\s"'(<\[=:,;])[^\s"'()<>\[\]=:,;0-9@]{0,40}+[0-9@][^\s"'()<>\[\]=:,;]*+"""
+_IDENTIFIER = r"""(?<![^\s"'(<\[=:,;])[^\s"'()<>\[\]=:,;0-9@]*+[0-9@][^\s"'()<>\[\]=:,;]*+"""
 # Prose is split where an identifier can start: at white space and after opening characters, which stay with the word.
 _BREAK = r"""\s+|(?<=["'(<\[=:,;])(?![\s"'(<\[=:,;])"""
 # Words with a digit or @ differ from record to record, so in phrases all of them, and the start of a text, are the same word.
 _VARIES = r"""(?<![^\s"'(<\[=:,;])[^\s"'(<\[=:,;0-9@]*+[0-9@][^\s"'(<\[=:,;]*+"""
 START = "0 "
 _SPANS = "array<struct<start:bigint,end:bigint,value:string,lead:string>>"
-_LEAD = 80
+_LEAD = 200
 
 
 def found(text: Column, pattern: str) -> Column:
@@ -106,13 +107,23 @@ def _phrase(lead: Column) -> Column:
     return F.regexp_extract(F.array_join(F.slice(_words(lead), -3, 3), " "), r"""^(?=.*[^\s0"'(<\[=:,;])(\S+ \S+) $""", 1)
 
 
-def _specific(phrases: DataFrame, docs: DataFrame) -> DataFrame:
-    """The phrases (phrase, announces) that mostly stand before an identifier; those of ordinary prose do so now and then."""
+def _pair(first: Column, second: Column) -> Column:
+    return F.xxhash64(first, second).alias("pair")
+
+
+def _word_pairs(docs: DataFrame) -> DataFrame:
+    """(pair, uses) of the neighbouring words used at least FEWEST_KNOWN times; rarer ones cannot be patterns."""
     words = _words(F.concat(F.lit(START), "text"))
     both = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))).alias("b"))
-    prose = docs.select(F.inline(both)).select(F.concat_ws(" ", "a", "b").alias("phrase"))
-    uses = likely_in(prose, "phrase", phrases).groupBy("phrase").agg(F.count("*").alias("uses"))
-    return phrases.join(uses, "phrase").where(F.col("announces") >= SPECIFIC * F.col("uses")).select("phrase")
+    used = docs.select(F.inline(both)).where("b is not null").select(_pair(F.col("a"), F.col("b")))
+    return used.groupBy("pair").agg(F.count("*").alias("uses")).where(F.col("uses") >= FEWEST_KNOWN)
+
+
+def _specific(phrases: DataFrame, uses: DataFrame) -> DataFrame:
+    """The phrases (phrase, announces) that mostly stand before an identifier; those of ordinary prose do so now and then."""
+    words = F.split("phrase", " ")
+    known = phrases.select("phrase", "announces", _pair(words[0], words[1])).join(uses, "pair")
+    return known.where(F.col("announces") >= SPECIFIC * F.col("uses")).select("phrase")
 
 
 def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -123,6 +134,7 @@ def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     pairs = write_and_read(seen.groupBy("phrase", "value").agg(F.max("kind").alias("named"), F.count("*").alias("n")), f"{path}/pairs")
     values = pairs.where("named is not null").groupBy("value").agg(F.lit(1.0).alias("belief"), F.max("named").alias("kind"), F.lit(False).alias("announced"))
     tried = specific = pairs.where("false").select("phrase")
+    uses = None
     for turn in range(1, ROUNDS + 1):
         # Identifiers found in earlier rounds count as known, so the phrases before them become patterns too.
         sure = F.col("belief") >= CONFIDENT
@@ -133,7 +145,8 @@ def _announced(seen: DataFrame, docs: DataFrame, path: str) -> DataFrame:
         fresh = write_and_read(phrases.join(tried, "phrase", "left_anti").select("phrase", "announces"), f"{path}/fresh{turn}")
         if not fresh.isEmpty():
             tried = tried.union(fresh.select("phrase"))
-            specific = specific.union(write_and_read(_specific(fresh, docs), f"{path}/specific{turn}"))
+            uses = uses or write_and_read(_word_pairs(docs), f"{path}/uses")
+            specific = specific.union(write_and_read(_specific(fresh, uses), f"{path}/specific{turn}"))
         if specific.isEmpty():
             break
         patterns = phrases.join(specific, "phrase", "left_semi").select("phrase", "trust", "says")
@@ -150,6 +163,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     known and further are arrays of (start, kind, end, value) in text order, with kind as its place in KINDS:
     finds of the fixed formats, and identifiers that phrases announce. Both are empty for null and empty texts.
+
+    Announced identifiers have a digit or @ and at least SHORTEST characters: shorter ones, such as house numbers,
+    tell nobody apart. The two words before an identifier are looked for in the _LEAD characters before it.
     """
     path = output_dir(docs.sparkSession, "personal_data")
     text = F.coalesce("text", F.lit(""))
@@ -159,7 +175,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                             f"{path}/found")
 
     def is_free(word: Column) -> Column:
-        return (F.length(word["value"]) >= 5) & ~F.exists("known", lambda k: (k["start"] < word["end"]) & (word["start"] < k["end"]))
+        return (F.length(word["value"]) >= SHORTEST) & ~F.exists("known", lambda k: (k["start"] < word["end"]) & (word["start"] < k["end"]))
 
     free = stored.select("row", F.inline(F.filter("words", is_free))).withColumn("kind", F.lit(None).cast("int"))
     seen = stored.select("row", F.inline("known")).unionByName(free).select(_phrase(F.col("lead")).alias("phrase"), "value", "kind").where("phrase <> ''")
