@@ -50,17 +50,18 @@ class Encoder:
     A byte-level tokenizer that splits words before merging never joins what stands on both sides of a single
     space or line break between other characters, so the pieces between these are encoded once each. Pieces
     of ASCII and Latin-1 letters go to the merge model without the tokenizer's own, slower splitting. Other
-    tokenizers get whole texts. Names of special tokens inside a text are ordinary text.
+    tokenizers get whole texts, and so does every tokenizer if a text names one of its added tokens.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") \
             and not parts.get("normalizer")
+        added = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
+        self.names_added = re.compile("|".join(added)).search if added else lambda text: None
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.known: dict[str, bytes] = {}  # by piece, without the space before it
 
@@ -75,7 +76,7 @@ class Encoder:
         return np.array([t.id for s in spelled for t in self.model.tokenize(s)], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_piece:
+        if not self.by_piece or self.names_added(text):
             return self._whole(text)
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
