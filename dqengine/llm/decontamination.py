@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqengine.llm.prefilter import text_key, without
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -129,7 +130,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of docs without any benchmark passage, columns unchanged. Rows without doc_id are kept."""
-    hit = write_and_read(benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select("doc_id").distinct(),
-                         f"{output_dir(docs.sparkSession, 'contaminated')}/ids")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of docs whose text has no benchmark passage, columns unchanged. Rows are judged by text, whatever their doc_id."""
+    path = output_dir(docs.sparkSession, "contaminated")
+    by_text = docs.select(text_key(F.col("text")).alias("doc_id"), "text")
+    hit = benchmark_passages(by_text, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
+    return without(docs, text_key(F.col("text")), write_and_read(hit, f"{path}/texts"), f"{path}/spared")

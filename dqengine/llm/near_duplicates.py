@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.llm.components import components
-from dqengine.llm.prefilter import likely_in
+from dqengine.llm.prefilter import likely_in, text_key, without
 from dqengine.llm.shingles import blocks, mix, shingle_sets
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
@@ -74,7 +74,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pdf["text"].tolist()
         for first, end in blocks(texts):
             sets = shingle_sets(texts[first:end])
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[first:end], "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[first:end], "key": pdf["key"].iloc[first:end], "n_shingles": [len(s) for s in sets],
                                 "node": [_digest(s) if len(s) else None for s in sets],
                                 "signature": [row.tobytes() for row in signatures(sets)]})
 
@@ -84,8 +84,8 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = pdf["text"].tolist()
         for first, end in blocks(texts):
             sets = shingle_sets(texts[first:end])
-            part = pd.DataFrame({"node": [_digest(s) for s in sets], "members": [_packed(s) for s in sets]})
-            yield part[part["node"].to_numpy() == pdf["node"].iloc[first:end].to_numpy()]
+            yield pd.DataFrame({"node": [_digest(s) for s in sets], "doc_id": pdf["doc_id"].iloc[first:end].to_numpy(),
+                                "members": [_packed(s) for s in sets]})
 
 
 def _packed(members: np.ndarray) -> bytes:
@@ -148,14 +148,19 @@ def _forest(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _compare(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within the blocks of (bucket, i, j, side, node); side -1 stands on both sides."""
-    return members.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(_forest, "a binary, b binary")
+    """Links within the blocks of (bucket, i, j, side, node, doc_id); side -1 stands on both sides."""
+    return members.join(sets, ["node", "doc_id"]).groupBy("bucket", "i", "j").applyInPandas(_forest, "a binary, b binary")
 
 
-def _salt(count: str, size: int = BLOCK):
+def _salt(count: str, size: int = BLOCK) -> Column:
     return F.expr(f"cast(ceil({count} / {size}) as int)")
 
 
+def _row_key() -> Column:
+    """Stands for a row by its doc_id and text; null without doc_id."""
+    return text_key(F.concat(F.col("doc_id").cast("string"), F.lit(" "), F.coalesce("text", F.lit(""))))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of docs (doc_id, text; other columns are ignored).
 
@@ -163,18 +168,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blank texts have no shingles and stay alone. Rows without doc_id stay alone too: component_id is null
     and they are kept. Rows that repeat a doc_id each get a result by their own text.
     """
+    return _grouped(docs.select("doc_id", "text", F.lit(None).cast("string").alias("key"))).drop("key")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """near_duplicates for docs (doc_id, text, key), with the key."""
     path = output_dir(docs.sparkSession, "near_duplicates")
-    docs = docs.select("doc_id", "text")
-    signed = write_and_read(docs.mapInPandas(
-        _signed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node binary, signature binary"),
-        f"{path}/signed")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    signed = write_and_read(docs.mapInPandas(_signed, f"doc_id {id_type}, key string, n_shingles long, node binary, signature binary"), f"{path}/signed")
     nodes = write_and_read(signed.where("node is not null and doc_id is not null").groupBy("node")
                            .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count("*").alias("copies")),
                            f"{path}/nodes")
     width = 2 * BAND_ROWS
-    banded = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
+    banded = nodes.select("node", "doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
         b.alias("band"), F.substring("signature", b * width + 1, F.lit(width)).alias("part")))).alias("key"))
-    banded = banded.select("node", F.xxhash64("key.band", "key.part").alias("bucket"))
+    banded = banded.select("node", "doc_id", F.xxhash64("key.band", "key.part").alias("bucket"))
     # Bands often repeat the same bucket; one of each membership is enough.
     shared_by = write_and_read(banded.select("bucket").groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), f"{path}/shared")
     banded = likely_in(banded, "bucket", shared_by)
@@ -183,25 +191,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = write_and_read(buckets.groupBy("size", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "size"),
                              f"{path}/buckets")
     members = write_and_read(banded.join(buckets, "bucket"), f"{path}/members")
-    wanted = write_and_read(members.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), f"{path}/wanted")
-    sets = write_and_read(likely_in(docs, "doc_id", wanted).join(wanted, "doc_id").mapInPandas(_members, "node binary, members binary"), f"{path}/sets")
+    # A few documents too many get their sets here; they drop out when sets meet the members they belong to.
+    sets = _once(write_and_read(likely_in(docs, "doc_id", members.select("doc_id")).mapInPandas(
+        _members, f"node binary, doc_id {id_type}, members binary"), f"{path}/sets"), f"{path}/sets_once")
 
     shared = (F.col("size") > BLOCK) & (F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < SHARED)
     own = F.pmod(F.xxhash64("node", "bucket"), _salt("size")).cast("int")
     first = members.withColumn("i", F.explode(F.when(shared, F.sequence(F.lit(0), _salt("size") - 1)).otherwise(F.array(own))))
-    links = write_and_read(_compare(first.select("bucket", "i", F.lit(0).alias("j"), F.lit(-1).alias("side"), "node"), sets), f"{path}/links")
+    links = write_and_read(_compare(first.select("bucket", "i", F.lit(0).alias("j"), F.lit(-1).alias("side"), "node", "doc_id"), sets), f"{path}/links")
     groups = _with_rest(members.where(F.col("size") > BLOCK), links, sets, path)
 
     ids = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = write_and_read(ids.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), f"{path}/smallest")
     named = write_and_read(ids.join(smallest, "component").select("node", "component_id", "n").join(nodes.select("node", "copies"), "node")
                            .where("n > 1 or copies > 1").select("node", "component_id"), f"{path}/named")
-    grouped = signed.select("doc_id", "n_shingles", "node").join(named, "node", "left")
+    grouped = signed.select("doc_id", "key", "n_shingles", "node").join(named, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"),
+    return grouped.select("doc_id", "key", "n_shingles", component.alias("component_id"),
                           F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _once(sets: DataFrame, path: str) -> DataFrame:
+    """One shingle set for each text, however many rows repeat the text and its doc_id."""
+    repeated = sets.groupBy("node", "doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return sets
+    return write_and_read(sets.groupBy("node", "doc_id").agg(F.first("members").alias("members")), path)
+
+
 def _with_rest(large: DataFrame, links: DataFrame, sets: DataFrame, path: str) -> DataFrame:
     """Groups after the members of large buckets outside the bucket's main group were compared with all of it."""
     groups = components(links, f"{path}/first")
@@ -216,25 +233,25 @@ def _with_rest(large: DataFrame, links: DataFrame, sets: DataFrame, path: str) -
     row, column = _salt("rest"), _salt("size")
     turn = F.abs(F.hash("node", "bucket"))
     rest = placed.where("component <> main").select(
-        "bucket", (turn % row).alias("i"), F.explode(F.sequence(F.lit(0), column - 1)).alias("j"), F.lit(0).alias("side"), "node")
+        "bucket", (turn % row).alias("i"), F.explode(F.sequence(F.lit(0), column - 1)).alias("j"), F.lit(0).alias("side"), "node", "doc_id")
     every = placed.select("bucket", F.explode(F.sequence(F.lit(0), row - 1)).alias("i"), (turn % column).alias("j"),
-                          F.lit(1).alias("side"), "node")
+                          F.lit(1).alias("side"), "node", "doc_id")
     more = write_and_read(_compare(rest.union(every), sets), f"{path}/more")
     return components(links.union(more), f"{path}/second")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of docs without near copies: of each group the document with the smallest doc_id stays.
+    """The rows of docs without near copies: of each group the smallest doc_id stays.
 
-    Rows that repeat both doc_id and text become one. Rows without doc_id stay as they are. Columns are
-    unchanged.
+    Rows that repeat both doc_id and text become one; different texts with the same doc_id are judged one by
+    one. Rows without doc_id stay as they are. Columns are unchanged.
     """
     path = output_dir(docs.sparkSession, "dropped")
-    judged = write_and_read(near_duplicates(docs), f"{path}/judged")
-    stay = docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = write_and_read(judged.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                              f"{path}/repeated")
-    if not repeated.isEmpty():
-        stay = stay.join(repeated, "doc_id", "left_anti").unionByName(
-            stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return stay.select(*docs.columns)
+    judged = write_and_read(_grouped(docs.select("doc_id", "text", _row_key().alias("key"))).select("key", "kept"), f"{path}/judged")
+    stay = without(docs, _row_key(), judged.where("not kept").select("key"), f"{path}/spared")
+    repeated = write_and_read(judged.where("kept and key is not null").groupBy("key").count().where("count > 1").select("key"), f"{path}/repeated")
+    if repeated.isEmpty():
+        return stay
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _row_key().alias("key"))
+    once = likely_in(rows, "key", repeated).join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return without(stay, _row_key(), repeated, f"{path}/others").unionByName(once)

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dqengine.llm.hashed_text import WIDTH, Features, descend, features, fold_of, training_sample
+from dqengine.llm.prefilter import text_key, without
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -83,16 +85,13 @@ def chances(chain: list[Link], texts: list[str | None]) -> np.ndarray:
     return earlier
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], threshold: float = 0.5) -> DataFrame:
-    """(doc_id, p_<category>..., toxic) for each row of docs (doc_id, text; other columns are ignored).
-
-    labels has doc_id and a 0/1 column for each category, the overall verdict last: toxic says whether its
-    probability reaches the threshold. At most MOST_LABELLED labelled documents are used for training. With
-    no labels at all nothing is toxic. Null and blank texts are not toxic.
-    """
+def _trained(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[Link] | None:
     found, known = training_sample(docs, labels, categories, MOST_LABELLED)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        [Link(m.text.astype(np.float32), m.earlier, m.constant) for m in train_chain(found, known)] if len(found) else None)
+    return [Link(m.text.astype(np.float32), m.earlier, m.constant) for m in train_chain(found, known)] if len(found) else None
+
+
+def _judged(docs: DataFrame, chain: list[Link] | None, categories: list[str], threshold: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -104,7 +103,19 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], threshol
     return docs.select("doc_id", "text").mapInPandas(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {fields}toxic boolean")
 
 
+def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], threshold: float = 0.5) -> DataFrame:
+    """(doc_id, p_<category>..., toxic) for each row of docs (doc_id, text; other columns are ignored).
+
+    labels has doc_id and a 0/1 column for each category, the overall verdict last: toxic says whether its
+    probability reaches the threshold. At most MOST_LABELLED labelled documents are used for training. With
+    no labels at all nothing is toxic. Null and blank texts are not toxic.
+    """
+    return _judged(docs, _trained(docs, labels, categories), categories, threshold)
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame, categories: list[str], threshold: float = 0.5) -> DataFrame:
-    """The rows of docs that are not toxic, columns unchanged. Rows without doc_id are kept."""
-    toxic = toxicity(docs, labels, categories, threshold).where("toxic").select("doc_id").distinct()
-    return docs.join(write_and_read(toxic, f"{output_dir(docs.sparkSession, 'toxic')}/ids"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of docs whose text is not toxic, columns unchanged. Rows are judged by text, whatever their doc_id."""
+    path = output_dir(docs.sparkSession, "toxic")
+    by_text = docs.select(text_key(F.col("text")).alias("doc_id"), "text")
+    toxic = _judged(by_text, _trained(docs, labels, categories), categories, threshold).where("toxic").select("doc_id").distinct()
+    return without(docs, text_key(F.col("text")), write_and_read(toxic, f"{path}/texts"), f"{path}/spared")

@@ -3,9 +3,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dqengine.llm import near_duplicates as nd
-from dqengine.llm.prefilter import likely_in
+from dqengine.llm.prefilter import likely_in, without
 
 
 def shingles(text):
@@ -69,6 +70,22 @@ def test_one_row_of_each_group_stays(spark):
         [(1, "A b c d e f"), (None, "a b c d e f"), (5, None), (6, "")], key=str)
 
 
+def test_texts_that_share_a_doc_id_are_judged_one_by_one(spark):
+    rows = [(1, "a b c d e f", 1), (2, "a b c d e f", 2), (2, "quite another text than that", 3), (3, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    assert sorted(r.row for r in nd.drop_near_duplicates(docs).collect()) == [1, 3, 4]
+
+
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    rows = [(1, "a b c d e f g h i j k l m n o p")] * 300 + [(2, "a b c d e f g h i j k l m n o q"), (3, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = []
+    compare = nd._compare
+    monkeypatch.setattr(nd, "_compare", lambda members, sets: blocks.append((members.count(), sets.count())) or compare(members, sets))
+    assert {tuple(r) for r in nd.near_duplicates(docs).collect()} == {(1, 12, 1, True), (2, 12, 1, False), (3, 1, 3, True)}
+    assert blocks[0][1] == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(docs).collect() == []
@@ -92,3 +109,12 @@ def test_prefilter_keeps_every_wanted_row(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "k")
     kept = {r.k for r in likely_in(rows, "k", rows.where("k % 100 = 0")).collect()}
     assert set(range(0, 20_000, 100)) <= kept and len(kept) < 400
+
+
+def test_without_takes_only_the_named_rows(spark):
+    rows = spark.range(30_000).selectExpr("id as k", "'x' as row", "if(id % 7 = 0, null, cast(id as string)) as name")
+    gone = rows.where("k % 10 = 0 and name is not null").select("name")
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/without"
+    left = without(rows, F.col("name"), gone, path)
+    assert left.columns == rows.columns
+    assert sorted(r.k for r in left.collect()) == [i for i in range(30_000) if i % 10 or i % 7 == 0]

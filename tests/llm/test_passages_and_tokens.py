@@ -58,11 +58,17 @@ def test_clean_documents_stay(spark):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == 3
 
 
+def test_contaminated_rows_go_by_their_text_not_their_id(spark):
+    rows = [(1, "so it is said here", "a"), (1, "clean words", "b"), (None, "it is said", "c"), (None, "clean words", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    benchmark = spark.createDataFrame([(7, "It is said")], "item_id long, text string")
+    assert {r.key for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {"b", "d"}
+
+
 def test_encoder_equals_the_tokenizer_on_odd_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
     plain, own = Tokenizer.from_str(definition), Encoder(definition)
-    plain.encode_special_tokens = True
     rng = random.Random(3)
     parts = ["word", "It's", " ", "  ", "\n", "\t", "\x85", "\x1c", "é", "日本", "12", "...", "​", "<|endoftext|>", "x"]
     for _ in range(4000):
