@@ -11,7 +11,7 @@ from dqengine.llm.decontamination import benchmark_passages
 from dqengine.llm.language_model import score_documents
 from dqengine.llm.lattice import piece_scores
 from dqengine.llm.lexical_search import search
-from dqengine.llm.mixing import n_words, plan_mix, with_copies
+from dqengine.llm.mixing import counted, n_words, variety
 from dqengine.llm.near_duplicates import near_duplicates
 from dqengine.llm.personal_data import KINDS
 from dqengine.llm.personal_data import personal_data as find_personal_data
@@ -88,11 +88,13 @@ def graded_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document: its size in words, its source's size and target, and the words the mix takes from it."""
-    docs = _table(spark, base_dir, "documents")
-    size = n_words(F.col("text"))
-    return with_copies(docs, plan_mix(docs)).select("doc_id", size.alias("size"), F.col("_source_size").alias("source_size"),
-                                                   F.col("_target").alias("target"), (size * F.col("_copies")).alias("taken"), "source")
+    """Per document: its size in words, its source's size and target, and the words the mix takes from it.
+
+    Within a source, texts with more different words enter more often.
+    """
+    mixed = counted(_table(spark, base_dir, "documents"), worth=variety(F.col("text")))
+    size = n_words(F.col("row.text"))
+    return mixed.select("row.doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"), "row.source")
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

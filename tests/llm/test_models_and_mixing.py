@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dqengine.llm.language_model import score_documents
 from dqengine.llm.lattice import SpellingLattice, normalised
-from dqengine.llm.mixing import mix, plan_mix, with_copies
+from dqengine.llm.mixing import counted, mix
 from dqengine.llm.quality import quality
 from dqengine.llm.token_counts import token_counts
 from dqengine.llm.toxicity import drop_toxic, toxicity
@@ -87,17 +87,42 @@ def test_mix_reaches_targets_and_repeats(spark):
         if not new:
             break
         above |= new
-    found = with_copies(docs, plan_mix(docs)).collect()
+    found = counted(docs).select("row.*", "copies", "target").collect()
     taken = Counter()
     for row in found:
-        assert 0 <= row._copies <= 3 and row._target == pytest.approx(target[row.source])
-        taken[row.source] += row._copies * len(row.text.split())
+        assert 0 <= row.copies <= 3 and row.target == pytest.approx(target[row.source])
+        taken[row.source] += row.copies * len(row.text.split())
     assert len(found) == len(rows) and all(abs(taken[s] - target[s]) < 40 for s in size)
     again = Counter(r.doc_id for r in mix(docs).collect())
-    assert again == Counter({r.doc_id: r._copies for r in found if r._copies})
+    assert again == Counter({r.doc_id: r.copies for r in found if r.copies})
     assert mix(docs.where("false")).collect() == []
 
 
+def test_worth_sets_the_chances_within_a_source(spark):
+    rows = [(i, "w " * (5 + i % 7), "a" if i % 4 else "b", [0.25, 0.5, 1.0, None][i % 5 % 4]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies double")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "source string, weight double")
+    entries, runs = Counter(), 3
+    for seed in range(runs):
+        found = counted(docs, weights, F.col("copies"), seed).select("row.*", F.col("copies").alias("n"), "target").collect()
+        taken = {r.source: (sum(x.n * len(x.text.split()) for x in found if x.source == r.source), r.target) for r in found}
+        assert all(abs(words - target) < 12 for words, target in taken.values())
+        for r in found:
+            assert 0 <= r.n <= 3
+            entries[r.source, r.copies or 1.0] += r.n
+    size = Counter((source, worth or 1.0) for _, _, source, worth in rows)
+    mean = {group: entries[group] / n / runs for group, n in size.items()}
+    # Source a gets a sample with chances in proportion to worth; in b the most worthy stop at three copies.
+    assert mean["a", 0.25] == pytest.approx(mean["a", 1.0] / 4, rel=0.12) and mean["a", 0.5] == pytest.approx(mean["a", 1.0] / 2, rel=0.12)
+    assert mean["b", 1.0] == 3 and mean["b", 0.25] == pytest.approx(mean["b", 0.5] / 2, rel=0.12)
+
+
+def test_mix_with_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", 1, 2, 3) for i in range(20)],
+                                 "doc_id long, text string, source string, _copies int, target int, key int")
+    assert mix(docs).columns == docs.columns and mix(docs).count() == 20
+
+
 def labelled(spark):
     """Made-up sentences; invented words stand for mild and strong abuse, and repeated words for junk."""
     rng = random.Random(3)
