@@ -8,9 +8,10 @@ passages go, sources are mixed to their target weights, and the mix is written a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dqengine.llm.decontamination import drop_contaminated
-from dqengine.llm.mixing import mix
+from dqengine.llm.mixing import mix, variety
 from dqengine.llm.near_duplicates import drop_near_duplicates
 from dqengine.llm.queries import END_ID, TOXIC_CATEGORIES, tokenizer_definition, toxic_labels
 from dqengine.llm.token_files import read_token_files, write_token_files
@@ -33,7 +34,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix(docs)
+    return mix(docs, worth=variety(F.col("text")))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
