@@ -18,6 +18,7 @@ from dqengine.plans.common import output_dir, read_table, write_and_read
 from dqengine.session import path_exists
 from dqengine.sources import delimited as DL
 from dqengine.sources import documents as DOC
+from dqengine.sources.encoded import file_records
 from dqengine.sources import writers as W
 
 TARGETS = ("csv", "txt", "json", "xml")
@@ -35,6 +36,26 @@ def ingest_delimited_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.select("file_id", "delimiter", "header", "rows_kept", "rows_skipped", "rows_padded")
 
 
+def ingest_encoded_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of uploaded delimited files given as raw bytes, whatever their encoding; a record may span lines.
+
+    Writes each file's records as JSON with its header names below rows/raw_id=N, and a list of the files that
+    cannot be decoded.
+    """
+    out = output_dir(spark, "ingest_encoded")
+    records, malformed = file_records(read_table(spark, base_dir, "raw_files"))
+    malformed.write.parquet(f"{out}/malformed")
+    lines = records.select(F.col("raw_id").alias("file_id"), F.lit(None).cast("string").alias("file_name"), F.col("record_no").alias("line_no"),
+                           F.col("text").alias("line"))
+    rows, summary = DL.read_delimited(lines, padded=False)
+    encodings = records.select(F.col("raw_id").alias("file_id"), "encoding").distinct()
+    named = rows.join(summary.select("file_id", "header"), "file_id").join(encodings, "file_id")
+    read = write_and_read(named.select(F.col("file_id").alias("raw_id"), F.col("line_no").alias("record_no"), "encoding", "header",
+                                       F.transform("values", normalize_text).alias("cells")), f"{out}/records")
+    read.select("raw_id", W.json_line(F.col("header"), F.col("cells")).alias("value")).write.partitionBy("raw_id").text(f"{out}/rows")
+    return read
+
+
 def _docs(spark: SparkSession, base_dir: str, fmt: str) -> DataFrame:
     return read_table(spark, base_dir, "upload_docs").where(F.col("format") == fmt).select("doc_id", "body")
 
