@@ -77,7 +77,7 @@ def one_row_to_long(row_df: DataFrame, per_column: dict[str, dict[str, Column]],
     return row_df.select(F.inline(F.array(*structs)))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_name: str = "_rank") -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str | list[str], order: list[Column], k: int, rank_name: str = "_rank") -> DataFrame:
     """Keep the first k rows per group in the given order.
 
     row_number() with a rank filter lets Spark apply a partial per-partition limit before the shuffle, so

@@ -25,15 +25,20 @@ def delimited_line(values: Column, sep: str) -> Column:
 
 def json_line(header: Column, values: Column) -> Column:
     """One JSON object per row, keys in header order, NULL cells as null, non-ASCII kept."""
-    cells = F.transform(F.arrays_zip(header.alias("h"), values.alias("v")), lambda z: F.concat(
-        _json_text(z["h"]), F.lit(":"), F.when(z["v"].isNull(), F.lit("null")).otherwise(_json_text(z["v"]))))
+    return json_object(header, F.transform(values, json_text))
+
+
+def json_object(names: Column, parts: Column) -> Column:
+    """One JSON object from names and members that are JSON text already; null ones become null."""
+    cells = F.transform(F.arrays_zip(names.alias("h"), parts.alias("v")), lambda z: F.concat(
+        json_text(z["h"]), F.lit(":"), F.coalesce(z["v"], F.lit("null"))))
     return F.concat(F.lit("{"), F.array_join(cells, ","), F.lit("}"))
 
 
-def _json_text(v: Column) -> Column:
-    """A text as a quoted JSON string."""
+def json_text(v: Column) -> Column:
+    """A value as JSON text: strings quoted, numbers plain; null for null."""
     wrapped = F.to_json(F.array(v))
-    return F.substring(wrapped, F.lit(2), F.length(wrapped) - 2)
+    return F.when(v.isNotNull(), F.substring(wrapped, F.lit(2), F.length(wrapped) - 2))
 
 
 def xml_tag(name: Column) -> Column:
