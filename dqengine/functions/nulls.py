@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -26,11 +28,11 @@ def trim_nulls(c: Column | str) -> Column:
     return F.when(cleaned.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(cleaned)
 
 
-def normalize_nulls(df: DataFrame) -> DataFrame:
-    """Apply normalize_text to every string column in one projection; other columns pass unchanged."""
+def normalize_nulls(df: DataFrame, as_given: Collection[str] = ()) -> DataFrame:
+    """Apply normalize_text to every string column in one projection; others and those as_given pass unchanged."""
     return df.select(
         *[
-            normalize_text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+            normalize_text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) and f.name not in as_given else F.col(f"`{f.name}`")
             for f in df.schema.fields
         ]
     )
