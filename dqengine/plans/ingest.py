@@ -69,8 +69,8 @@ def ingest_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_json_flattened(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of uploaded JSON documents with nested objects flattened to dotted field names."""
-    records, _ = DOC.json_records(_docs(spark, base_dir, "json"))
-    return DOC.flatten_records(records)
+    records, _ = DOC.json_records(_docs(spark, base_dir, "json"), flatten=True)
+    return records
 
 
 def ingest_xml_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,59 +1,89 @@
 """Uploaded JSON and XML documents read as records in long form (doc_id, rec_no, field, value).
 
-JSON is parsed on the JVM with from_json: a document is read as an array of raw JSON texts or as an
-object of raw member texts (nested values stay compact JSON text, keys in document order), then each
-record as a map of raw texts. XML is parsed per document with the standard-library parser inside
-mapInPandas; documents are independent, so Spark spreads them over the cluster.
+Documents are independent, so Spark spreads them over the cluster; each is parsed by the standard library. Spark's
+own JSON reader spells numbers anew and accepts text after a document, which these records must not.
 """
 
 from __future__ import annotations
 
 import json
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dqengine.session import output_dir
-from dqengine.sources.tables import write_and_read
-
 LONG_SCHEMA = "doc_id bigint, rec_no bigint, field string, value string"
+_MOST_CELLS = 100_000
+
+
+class _Spelled(str):
+    """A number as it is written in the document."""
+
+
+def _refuse(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
-def _starts(c: Column, ch: str) -> Column:
-    return F.ltrim(c).startswith(ch)
-
-
-def json_record_texts(docs: DataFrame) -> DataFrame:
-    """Per document: valid flag and the list of record texts (doc_id, valid, records array<string>)."""
-    body = F.col("body")
-    as_arr = F.from_json(body, "array<string>")
-    as_obj = F.from_json(body, "map<string,string>")
-    rows_val = F.try_element_at(as_obj, F.lit("rows"))
-    lists = F.filter(F.map_entries(as_obj), lambda e: _starts(e["value"], "["))
-    first_list = F.try_element_at(lists, F.lit(1))["value"]
-    list_text = F.when(_starts(rows_val, "["), rows_val).otherwise(first_list)
-    records = F.when(as_arr.isNotNull(), as_arr).otherwise(F.from_json(list_text, "array<string>"))
-    return docs.select("doc_id", (as_arr.isNotNull() | as_obj.isNotNull()).alias("valid"),
-                       F.coalesce(records, F.array().cast("array<string>")).alias("records"))
-
-
-def json_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records in long form, invalid documents) for JSON documents (doc_id, body)."""
-    parsed = json_record_texts(docs)
-    invalid = parsed.where(~F.col("valid")).select("doc_id")
-    recs = parsed.where("valid").select("doc_id", F.posexplode("records").alias("rec_no", "rec"))
-    as_map = F.from_json(F.col("rec"), "map<string,string>")
-    as_list = F.from_json(F.col("rec"), "array<string>")
-    positional = F.map_from_arrays(
-        F.transform(F.sequence(F.lit(0), F.size(as_list) - 1), lambda i: F.concat(F.lit("col_"), i.cast("string"))), as_list)
-    fields = F.when(_starts(F.col("rec"), "{"), as_map).when(
-        _starts(F.col("rec"), "[") & (F.size(as_list) > 0), positional)
-    recs = recs.select("doc_id", F.col("rec_no").cast("bigint"), fields.alias("m")).where(F.col("m").isNotNull())
-    keys = recs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.map_keys("m")))).alias("fields"))
-    long = recs.join(keys, "doc_id").select("doc_id", "rec_no", F.explode("fields").alias("field"), "m")
-    return long.select("doc_id", "rec_no", "field", F.try_element_at(F.col("m"), F.col("field")).alias("value")), invalid
+def _compact(value: object) -> str:
+    """JSON text without spaces; numbers keep their spelling and keys their order."""
+    if isinstance(value, _Spelled):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _flat(record: dict[str, object], before: str = "") -> dict[str, object]:
+    """Members of nested objects under dotted names; an empty object stays a value."""
+    out = {}
+    for name, value in record.items():
+        out |= _flat(value, f"{before}{name}.") if isinstance(value, dict) and value else {before + name: value}
+    return out
+
+
+def json_document_records(body: str, flatten: bool = False) -> list[tuple[int, dict[str, str | None]]]:
+    """(rec_no, fields) of a document's records. Raises ValueError or RecursionError if it cannot be read as JSON."""
+    document = json.loads(body, parse_int=_Spelled, parse_float=_Spelled, parse_constant=_refuse)
+    if isinstance(document, dict):
+        lists = [v for v in document.values() if isinstance(v, list)]
+        rows = document.get("rows")
+        document = rows if isinstance(rows, list) else lists[0] if lists else []
+    records = []
+    for rec_no, record in enumerate(document if isinstance(document, list) else []):
+        if isinstance(record, list):
+            record = {f"col_{i}": v for i, v in enumerate(record)}
+        if isinstance(record, dict):
+            fields = _flat(record) if flatten else record
+            records.append((rec_no, {k: v if v is None or type(v) is str else _compact(v) for k, v in fields.items()}))
+    return records
+
+
+def json_records(docs: DataFrame, flatten: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(records in long form, invalid documents) for JSON documents (doc_id, body).
+
+    Every record has every field of its document, null where it lacks the key. With flatten, members of nested
+    objects become fields of their own with dotted names. Lists, and otherwise objects, are compact JSON text.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for doc_id, body in zip(pdf["doc_id"], pdf["body"], strict=True):
+                try:
+                    records = json_document_records(body, flatten)
+                except (ValueError, RecursionError, TypeError):
+                    yield pd.DataFrame({"doc_id": [doc_id], "rec_no": [None], "field": [None], "value": [None], "ok": [False]})
+                    continue
+                fields = list(dict.fromkeys(k for _, record in records for k in record))
+                step = max(1, _MOST_CELLS // max(1, len(fields)))
+                for first in range(0, len(records) if fields else 0, step):
+                    part = [(doc_id, rec_no, k, record.get(k), True) for rec_no, record in records[first:first + step] for k in fields]
+                    yield pd.DataFrame(part, columns=["doc_id", "rec_no", "field", "value", "ok"])
+
+    parsed = docs.select("doc_id", "body").mapInPandas(read, LONG_SCHEMA + ", ok boolean")
+    return parsed.where("ok").drop("ok"), parsed.where(~F.col("ok")).select("doc_id")
 
 
 def _text(el) -> str | None:
@@ -112,30 +142,3 @@ def xml_records(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records in long form, malformed documents) for XML documents (doc_id, body)."""
     parsed = docs.select("doc_id", "body").mapInPandas(_xml_batches, LONG_SCHEMA + ", ok boolean")
     return parsed.where("ok").drop("ok"), parsed.where(~F.col("ok")).select("doc_id")
-
-
-def flatten_records(records: DataFrame) -> DataFrame:
-    """Long records with nested JSON objects expanded to dotted field names (a.b.c), arrays kept as JSON text.
-
-    Each level explodes object values into their members and is stored, so a level is computed once;
-    flattening stops when no object values remain. Afterwards every record of a document gets every field
-    of that document (missing ones NULL), as for the unflattened records.
-    """
-    out = output_dir(records.sparkSession, "flattened")
-    level = 0
-    members = F.from_json(F.col("value"), "map<string,string>")
-    is_obj = _starts(F.col("value"), "{") & members.isNotNull()
-    cur = write_and_read(records.withColumn("_obj", F.coalesce(is_obj, F.lit(False))), f"{out}/{level}")
-    while not cur.where("_obj").isEmpty():
-        nested = cur.where("_obj").select("doc_id", "rec_no", "field", F.explode(members).alias("k", "v")).select(
-            "doc_id", "rec_no", F.concat_ws(".", "field", "k").alias("field"), F.col("v").alias("value"))
-        nxt = cur.where(~F.col("_obj")).drop("_obj").unionByName(nested)
-        level += 1
-        cur = write_and_read(nxt.withColumn("_obj", F.coalesce(is_obj, F.lit(False))), f"{out}/{level}")
-    cur = cur.drop("_obj")
-    present = cur.where(F.col("value").isNotNull() | ~F.col("field").contains(".")).select("doc_id", "rec_no", "field", "value")
-    fields = present.select("doc_id", "field").distinct()
-    recs = records.select("doc_id", "rec_no").distinct()
-    grid = recs.join(fields, "doc_id")
-    return grid.join(present.dropDuplicates(["doc_id", "rec_no", "field"]), ["doc_id", "rec_no", "field"], "left").select(
-        "doc_id", "rec_no", "field", "value")

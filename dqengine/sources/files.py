@@ -1,7 +1,6 @@
 """Uploaded files read from storage into the line table the delimited reader consumes.
 
-Files are read as binary (one row per file) and decoded with the first encoding of a fallback list that
-decodes them; each file is split into numbered lines. Files are independent, so Spark spreads them over
+Files are read as binary (one row per file) and decoded by their byte-order mark or the bytes they hold; each file is split into numbered lines. Files are independent, so Spark spreads them over
 the cluster; a single file is bounded by the upload size limit.
 """
 
@@ -11,22 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Encodings tried in order (latin-1 decodes any byte string, so it ends the useful list).
-ENCODINGS = ("utf-8", "latin-1", "iso-8859-1", "cp1252", "utf-16")
+from dqengine.sources.encoded import decode
 
 LINES_SCHEMA = "file_id bigint, file_name string, encoding string, line_no bigint, line string"
 
 
-def decode_bytes(data: bytes, encodings=ENCODINGS) -> tuple[str, str]:
-    """Text and encoding of the first encoding in the list that decodes the bytes strictly."""
-    for enc in encodings:
-        try:
-            return data.decode(enc), enc
-        except (UnicodeDecodeError, LookupError):
-            continue
-    return data.decode("utf-8", errors="replace"), "utf-8"
-
-
 def split_lines(text: str) -> list[str]:
     """Lines ended by a line feed, with or without a carriage return; no other character ends a line."""
     lines = text.replace("\r\n", "\n").split("\n")
@@ -37,10 +25,8 @@ def _lines(batches):
     for pdf in batches:
         out = []
         for file_id, name, content in zip(pdf["file_id"], pdf["file_name"], pdf["content"]):
-            text, enc = decode_bytes(bytes(content))
-            if text.startswith("﻿"):
-                text = text[1:]
-            for i, line in enumerate(split_lines(text), start=1):
+            enc, text = decode(bytes(content))
+            for i, line in enumerate(split_lines(text or ""), start=1):
                 out.append((int(file_id), name, enc, i, line))
         yield pd.DataFrame(out, columns=["file_id", "file_name", "encoding", "line_no", "line"])
 

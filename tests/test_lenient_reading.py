@@ -6,7 +6,7 @@ from dqengine.operators import reports as R
 from dqengine.operators.charts import daily_average
 from dqengine.operators.columns import as_text
 from dqengine.operators.rules import parse_condition
-from dqengine.sources.documents import flatten_records
+from dqengine.sources.documents import json_records
 from dqengine.sources.files import split_lines
 
 
@@ -45,11 +45,11 @@ def test_rule_names_keep_their_spaces():
 
 def test_deep_objects_flatten_fully(spark):
     deep = '{"b":{"c":{"d":{"e":{"f":{"g":{"h":1}}}}}}}'
-    records = spark.createDataFrame([(1, 1, "a", deep)], "doc_id long, rec_no int, field string, value string")
-    assert ("a.b.c.d.e.f.g.h", "1") in {(r.field, r.value) for r in flatten_records(records).collect()}
+    records, _ = json_records(spark.createDataFrame([(1, f'[{{"a":{deep}}}]')], "doc_id long, body string"), flatten=True)
+    assert [("a.b.c.d.e.f.g.h", "1")] == [(r.field, r.value) for r in records.collect()]
 
 
 def test_month_names_of_four_languages(spark):
-    df = spark.createDataFrame([("1 maio 2024",), ("2 março 2024",), ("3 dez 2024",), ("4 gen 2024",)], "d string")
+    df = spark.createDataFrame([("1 maio 2024",), ("2 março 2024",), ("3 dez 2024",), ("4 gen 2024",), ("5 fév 2024",)], "d string")
     found = [r[0] for r in df.select(english_months("d", MONTH_WORDS_FR_ES + MONTH_WORDS_OTHER)).collect()]
-    assert found == ["1 May 2024", "2 March 2024", "3 Dec 2024", "4 Jan 2024"]
+    assert found == ["1 May 2024", "2 March 2024", "3 Dec 2024", "4 Jan 2024", "5 Feb 2024"]

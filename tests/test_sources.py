@@ -10,12 +10,13 @@ from dqengine.functions.numbers import round_nice
 from dqengine.operators import rules as R
 from dqengine.sources import delimited as DL
 from dqengine.sources import documents as DOC
-from dqengine.sources.files import decode_bytes, load_rules_file, read_uploaded_files
+from dqengine.sources.encoded import decode
+from dqengine.sources.files import load_rules_file, read_uploaded_files
 
 
 def test_decode_fallback():
-    assert decode_bytes("café".encode("utf-8")) == ("café", "utf-8")
-    assert decode_bytes("café".encode("latin-1")) == ("café", "latin-1")
+    assert decode("café".encode("utf-8")) == ("utf-8", "café")
+    assert decode("café".encode("latin-1")) == ("latin-1", "café")
 
 
 def test_uploaded_file_to_rows(spark):
@@ -55,6 +56,19 @@ def test_json_and_xml_documents(spark):
     assert [r["doc_id"] for r in bad.collect()] == [8]
 
 
+def test_json_values_keep_their_kind_and_spelling(spark):
+    # Made-up documents: odd numbers, text that looks like JSON, and text after the end.
+    bodies = {1: '[{"a":1.50,"b":1e3,"c":-0,"d":[1.0, {"z":true,"y":null}],"e":true}]', 2: '[{"a":1}] trailing', 3: '{"a":1} x',
+              4: '{"note":"[draft]","items":[{"a":"{\\"k\\":1}"}]}', 5: '{"a":NaN}', 6: '{"rows":3,"data":[[], [null]]}', 7: None, 8: "7"}
+    docs = spark.createDataFrame(list(bodies.items()), "doc_id long, body string")
+    for flatten in (False, True):
+        records, invalid = DOC.json_records(docs, flatten)
+        assert sorted(tuple(r) for r in records.collect()) == [
+            (1, 0, "a", "1.50"), (1, 0, "b", "1e3"), (1, 0, "c", "-0"), (1, 0, "d", '[1.0,{"z":true,"y":null}]'), (1, 0, "e", "true"),
+            (4, 0, "a", '{"k":1}'), (6, 0, "col_0", None), (6, 1, "col_0", None)]
+        assert sorted(r.doc_id for r in invalid.collect()) == [2, 3, 5, 7]
+
+
 def test_rules_file_and_form(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "rules.json")
@@ -79,8 +93,8 @@ def test_round_nice(spark):
 def test_flatten_json_records(spark):
     docs = spark.createDataFrame([(1, '[{"a": 1, "s": {"c": "x", "z": {"q": 2}}, "t": [1]}, {"a": 2, "s": null}]')],
                                  "doc_id bigint, body string")
-    recs, _ = DOC.json_records(docs)
-    got = sorted((r["rec_no"], r["field"], r["value"]) for r in DOC.flatten_records(recs).collect())
+    recs, _ = DOC.json_records(docs, flatten=True)
+    got = sorted((r["rec_no"], r["field"], r["value"]) for r in recs.collect())
     assert got == [(0, "a", "1"), (0, "s", None), (0, "s.c", "x"), (0, "s.z.q", "2"), (0, "t", "[1]"),
                    (1, "a", "2"), (1, "s", None), (1, "s.c", None), (1, "s.z.q", None), (1, "t", None)]
 
