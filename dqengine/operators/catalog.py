@@ -120,6 +120,13 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def write_next(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
+    """Write a DataFrame as the next version of the table below target, which it may be derived from, and read it back."""
+    path = f"{target.rstrip('/')}/version={_version_number(_current_version(spark, target)) + 1:06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def column_records(df_raw: DataFrame, storage: DataFrame, nulls: DataFrame) -> DataFrame:
     """Column catalogue rows: name, 1-based position, storage type and missing values."""
     pos = df_raw.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(df_raw.columns)],
