@@ -29,9 +29,9 @@ def stream_clean_orders(spark: SparkSession, base_dir: str, run: str | None = No
 def stream_dedup_orders(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct order row written once, whatever micro-batches its copies arrive in."""
     out = output_dir(spark, "stream_dedup_orders", run)
-    stream = S.dedup_rows_stream(_order_stream(spark, base_dir, max_files_per_trigger))
-    S.run_to_table(stream, f"{out}/table", f"{out}/_checkpoint")
-    return spark.read.schema(stream.schema).parquet(f"{out}/table")
+    stream = _order_stream(spark, base_dir, max_files_per_trigger)
+    S.run_distinct(stream, f"{out}/table", f"{out}/_checkpoint", "ingested_at")
+    return S.read_distinct(spark, f"{out}/table", stream.schema)
 
 
 def stream_violation_counts(spark: SparkSession, base_dir: str, run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,15 +1,18 @@
 """Structured Streaming jobs over arriving order files.
 
-Row-local cleaning needs no state; de-duplication keeps the seen rows as state; violation counting is a windowed aggregation whose updates are merged per micro-batch
-into a table. Every query has its own checkpoint, so a restart resumes where it stopped without losing or
+Row-local cleaning needs no state; de-duplication compares arriving rows with the written table; violation
+counting is a windowed aggregation whose updates are merged per micro-batch into a table. Every query has its own checkpoint, so a restart resumes where it stopped without losing or
 repeating rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from dqengine.functions.dates import parse_date
 from dqengine.functions.nulls import normalize_text, trim_nulls
@@ -46,13 +49,35 @@ def clean_orders_rows(df: DataFrame) -> DataFrame:
     return df.select(*[column.alias(name) for name, column in cleaned_columns().items()])
 
 
-def dedup_rows_stream(df: DataFrame) -> DataFrame:
-    """Drop exact repeats, however late a copy arrives.
+def run_distinct(stream: DataFrame, out: str, checkpoint: str, time: str, period: str = "month") -> None:
+    """Process everything available now; each distinct row is written once, however late a copy arrives.
 
-    Every distinct row stays in the state, since uploads may bring old orders at any time. On large tables the
-    session should keep state in RocksDB (spark.sql.streaming.stateStore.providerClass), which holds it on disk.
+    The query keeps no state. Copies agree in `time` like in every other column, so the rows of a micro-batch are
+    compared with those written before for the same periods only (a unit of date_trunc, the folders of the table).
+    Shorter periods mean less to compare and more files. Each micro-batch has its own folder, which is written
+    again if the batch is replayed after a failure.
     """
-    return df.dropDuplicates(df.columns)
+    when = F.coalesce(F.date_trunc(period, F.col(time)).cast("date"), F.lit("1970-01-01").cast("date"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates().withColumn("period", when)
+        if path_exists(batch.sparkSession, out):
+            periods = [r.period for r in batch.select(when.alias("period")).distinct().collect()]
+            written = read_distinct(batch.sparkSession, out, batch.schema, keep_place=True).where(
+                F.col("period").isin(periods) & (F.col("batch_id") < batch_id)).alias("written")
+            same = reduce(and_, [F.col(f"new.`{c}`").eqNullSafe(F.col(f"written.`{c}`")) for c in batch.columns])
+            rows = rows.alias("new").join(written, same, "left_anti")
+        rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{out}/batch_id={batch_id}")
+
+    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
+def read_distinct(spark: SparkSession, out: str, schema: StructType, *, keep_place: bool = False) -> DataFrame:
+    """The rows that run_distinct wrote, on request with the batch and period they lie under."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("period", DateType())])
+    rows = spark.read.schema(full).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], full)
+    return rows if keep_place else rows.drop("batch_id", "period")
 
 
 def violation_events(df: DataFrame, rules: list[R.Rule]) -> DataFrame:

@@ -78,3 +78,22 @@ def test_late_rows_count_and_a_named_run_goes_on(spark, sf0001, tmp_path):
         assert found.count() == orders.distinct().count()
         counts = streams.stream_violation_counts(spark, str(tmp_path), f"{name}-counts", 1)
         assert _rows(counts) == _rows(streams.stream_violation_counts(spark, sf0001))
+
+
+def test_copies_in_later_batches_are_dropped_and_a_replayed_batch_repeats_nothing(spark, tmp_path):
+    schema = "id string, at timestamp, size double"
+    one, two = dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 5)
+    parts = [[("a", one, None), ("a", one, None), ("b", two, 1.0)], [("b", two, 1.0), ("b", two, 2.0), ("n", None, None)],
+             [("n", None, None), ("a", one, None), ("a", two, None)]]
+    out = str(tmp_path / "out")
+    for n, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = S.read_stream(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
+        S.run_distinct(stream, out, str(tmp_path / "checkpoint"), "at")
+        found = S.read_distinct(spark, out, stream.schema)
+        assert _rows(found) == _rows(spark.createDataFrame(sum(parts[:n + 1], []), schema).distinct())
+    # Without the mark that the last batch was completed, it is processed again.
+    os.remove(tmp_path / "checkpoint" / "commits" / "2")
+    (tmp_path / "checkpoint" / "commits" / ".2.crc").unlink(missing_ok=True)
+    S.run_distinct(stream, out, str(tmp_path / "checkpoint"), "at")
+    assert _rows(S.read_distinct(spark, out, stream.schema)) == _rows(spark.createDataFrame(sum(parts, []), schema).distinct())
