@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqengine.operators.columns import top_k_per_group
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -133,7 +134,10 @@ def build_tree(rows: DataFrame, path: str) -> tuple[Tree | None, DataFrame]:
     depth = 1
     while depth < MOST_LEVELS and n > LEAF_ROWS * WAYS ** depth:
         depth += 1
-    sample = rows.orderBy(F.xxhash64("id", "row")).limit(min(MOST_SAMPLED, WAYS ** depth * 8)).select("vector").toPandas()["vector"]
+    wanted, place = min(MOST_SAMPLED, WAYS ** depth * 8), F.xxhash64("id", "row")
+    # Only the lowest hashes are sorted: about twice as many rows as wanted.
+    low = rows if n <= 2 * wanted else rows.where(place < -2 ** 63 + 2 ** 65 * wanted // n)
+    sample = low.orderBy(place).limit(wanted).select("vector").toPandas()["vector"]
     tree = Tree(float(np.sqrt(longest)), [], [], [])
     tree.levels = split_points(tree.lifted(_matrix(sample, width)), depth)
 
@@ -231,8 +235,11 @@ def nearest_rows(spark: SparkSession, tree: Tree, leaves: DataFrame, queries: Qu
     for at_home in (True, False):
         shared = spark.sparkContext.broadcast((tree, queries, home, at_home))
         where = leaves.where(F.col("leaf").isin([int(i) for i in np.unique(home)])) if at_home else leaves
-        found = where.mapInPandas(lambda batches, shared=shared: _search_leaves(batches, *shared.value), _FOUND).toPandas().to_numpy(np.int64)
-        found = _first(found, queries.k)
+        best = where.mapInPandas(lambda batches, shared=shared: _search_leaves(batches, *shared.value), _FOUND)
+        # Every task has its own k best of a query; they are merged before anything is collected.
+        best = top_k_per_group(best, "query", [F.col("score").desc(), F.col("id"), F.col("row")], queries.k)
+        found = _first(best.select("query", "row", "id", "score").toPandas().to_numpy(np.int64), queries.k)
+        shared.destroy()
         full = np.flatnonzero(np.bincount(found[:, 0], minlength=len(queries.rows)) == queries.k)
         last = found[np.searchsorted(found[:, 0], full, side="right") - 1]
         queries.least[full] = np.maximum(queries.least[full], last[:, 3])

@@ -114,6 +114,16 @@ def test_hard_negatives_equal_comparing_all_rows(spark, monkeypatch, leaf_rows,
     assert found.count() > 300
 
 
+def test_only_the_best_of_all_tasks_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "LEAF_ROWS", 20)
+    most, first = [], negatives._first
+    monkeypatch.setattr(negatives, "_first", lambda found, k: most.append(np.bincount(found[:, 0]).max() - k) or first(found, k))
+    vectors = np.random.default_rng(6).normal(size=(400, 4))
+    table = spark.createDataFrame([(i, i % 3, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
+    assert negatives.hard_negatives(table.repartition(5), F.col("vec_id") % 10 == 0).count() > 0
+    assert max(most) == 0
+
+
 def test_hard_negatives_without_usable_rows(spark):
     table = spark.createDataFrame([(1, None, [1.0]), (2, 3, None)], "vec_id long, label int, embedding array<float>")
     assert negatives.hard_negatives(table, F.col("vec_id") == 1).isEmpty()
