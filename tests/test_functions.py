@@ -96,3 +96,10 @@ def test_normalize_nulls_tokens_and_apostrophes(spark):
 def test_every_token_is_null(spark, value):
     df = spark.createDataFrame([(value,)], "s string")
     assert normalize_nulls(df).first()["s"] is None
+
+
+def test_loaded_text_loses_white_space_only_at_its_ends(spark):
+    # The line separators after the space are no white space of this rule, so the space before them is an inner one.
+    values = ["\t a b \r\n", "a  ", "a \u0085", " ''x", "' x", " \n", "' N/A", "'N/A ", None]
+    df = normalize_nulls(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string"))
+    assert [r.v for r in df.orderBy("i").collect()] == ["a b", "a  ", "a \u0085", "x", " x", None, " N/A", None, None]
