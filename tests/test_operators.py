@@ -167,3 +167,20 @@ def test_each_reference_is_read_once(spark, tmp_path):
     reads = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (one, two)]
     assert reads == [2, 3]
     assert two.where("x = 1 and y = 2").count() == 1000 and two.count() == 2000
+
+
+def test_joined_rows_are_grouped_where_they_lie(spark):
+    from dqengine.operators.enrich import distinct_rows, enrich
+    # Rows with and without a name become equal when the reference fills it; one customer has most rows.
+    main = spark.createDataFrame([("A" if i % 5 else f"c{i}", i // 8, "ann" if i % 2 else None) for i in range(800)], "cust string, n int, name string")
+    ref = spark.createDataFrame([("a ", "ann", "x"), ("a", "ann", "y"), ("c5", "ann", "z")], "cust string, name string, extra string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined, _, _ = enrich(main, ref, ["cust"], hot_share=0.1, keep_place=True)
+        columns = ["cust", "n", "name", "extra"]
+        found = distinct_rows(joined, columns, F.count(F.lit(1)).alias("copies"))
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert found.count() == joined.select(columns).distinct().count() and found.agg(F.sum("copies")).first()[0] == joined.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
