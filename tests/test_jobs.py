@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dqengine.operators import rules as R
 from dqengine.plans import jobs as J
+from dqengine.session import output_dir
 
 ORDERS_SCHEMA = ("order_id string, customer_id string, customer_name string, email string, product string, "
                  "category string, quantity bigint, unit_price double, total_amount double, list_price string, "
@@ -60,3 +61,11 @@ def test_cross_reference_laws(spark):
     assert res.table.count() == res.table.dropDuplicates().count()
     assert [x["ref_file"] for x in r["cross_reference"]] == ["products", "customers"]
     assert res.table.where(F.col("sku").isNull() & F.col("product").isNotNull()).count() == 0
+
+
+def test_charts_are_drawn_from_stored_values(spark):
+    out = output_dir(spark, "test")
+    charts = J.import_charts(spark, _orders(spark), out)
+    values = spark.read.parquet(f"{out}/values")
+    assert values.count() == 5 and dict(values.dtypes)["day"] == "timestamp" and dict(values.dtypes)["number0"] == "double"
+    assert {r.kind for r in charts.collect()} >= {"histogram", "category"}
