@@ -179,24 +179,28 @@ def date_columns(df: DataFrame, decisions: dict[str, bool | None], detected: dic
     return out
 
 
-def convert_columns(df: DataFrame, cols: list[str], parser) -> tuple[DataFrame, DataFrame]:
-    """Parse the given text columns in one projection; returns (converted table, per-column parse counts)."""
+def convert_columns(df: DataFrame, cols: list[str], parser, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse the given text columns in one projection; returns (converted table, per-column parse counts).
+
+    With a path the converted table is stored there and counted from there, so every value is parsed once.
+    """
     conv = df.select(*[parser(q(c)).alias(c) if c in cols else q(c) for c in df.columns])
+    if path:
+        conv = write_and_read(conv, path)
     if not cols:
         stats = df.sparkSession.createDataFrame([], "column_name string, non_null bigint, parsed bigint")
         return conv, stats
-    parsed = [parser(q(c)) for c in cols]
-    row = df.agg(*[F.count(q(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-                 *[F.count(p).alias(f"_p{i}") for i, p in enumerate(parsed)])
+    row = df.agg(*[F.count(q(c)).alias(f"_n{i}") for i, c in enumerate(cols)]).crossJoin(
+        conv.agg(*[F.count(q(c)).alias(f"_p{i}") for i, c in enumerate(cols)]))
     stats = row.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("non_null"), F.col(f"_p{i}").alias("parsed"))
         for i, c in enumerate(cols)])))
     return conv, stats
 
 
-def clean_dates(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+def clean_dates(df: DataFrame, cols: list[str], path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Convert date columns with parse_date; stats: non_null, parsed, parse_rate (% to 1 decimal)."""
-    conv, stats = convert_columns(df, cols, parse_date)
+    conv, stats = convert_columns(df, cols, parse_date, path)
     rate = F.when(F.col("non_null") > 0, F.bround(F.col("parsed") * 100.0 / F.col("non_null"), 1)).otherwise(0.0)
     return conv, stats.withColumn("parse_rate", rate)
 
@@ -234,10 +238,10 @@ def price_columns(df: DataFrame) -> list[str]:
     return [c for c in string_columns(df) if any(w in c.lower() for w in PRICE_WORDS)]
 
 
-def clean_prices(df: DataFrame, cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def clean_prices(df: DataFrame, cols: list[str] | None = None, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Convert money text columns with parse_money; stats: non_null, parsed, failed."""
     cols = price_columns(df) if cols is None else cols
-    conv, stats = convert_columns(df, cols, parse_money)
+    conv, stats = convert_columns(df, cols, parse_money, path)
     return conv, stats.withColumn("failed", F.col("non_null") - F.col("parsed"))
 
 

@@ -218,12 +218,12 @@ def _weighted(cond):
 def date_column_detect(df: DataFrame) -> DataFrame:
     """Which text columns hold dates, from the name and the share of date-like values (whole columns)."""
     strings = string_columns(df)
-    vc = long_values(df, strings).withColumn("n", F.lit(1))
     v = F.col("value")
-    digits, month = v.rlike(DATE_DIGITS_RE), v.rlike(DATE_MONTH_RE)
-    stats = vc.groupBy("column_name").agg(F.sum("n").alias("_n"), _weighted(digits | month).alias("_any"),
-                                          _weighted(v.rlike(PLAIN_NUMBER_RE)).alias("_num"),
-                                          _weighted(digits).alias("_dg"), _weighted(month).alias("_mo")).collect()
+    tests = long_values(df, strings).select("column_name", v.rlike(DATE_DIGITS_RE).alias("digits"), v.rlike(DATE_MONTH_RE).alias("month"),
+                                            v.rlike(PLAIN_NUMBER_RE).alias("number"))
+    stats = tests.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("digits") | F.col("month")).alias("_any"),
+                                             F.count_if("number").alias("_num"), F.count_if("digits").alias("_dg"),
+                                             F.count_if("month").alias("_mo")).collect()
     by = {r["column_name"]: r for r in stats}
     rows = []
     for c in df.columns:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dqengine.operators import clean as K
 from dqengine.operators import rules as R
 from dqengine.plans import jobs as J
 from dqengine.session import output_dir
@@ -69,3 +70,10 @@ def test_charts_are_drawn_from_stored_values(spark):
     values = spark.read.parquet(f"{out}/values")
     assert values.count() == 5 and dict(values.dtypes)["day"] == "timestamp" and dict(values.dtypes)["number0"] == "double"
     assert {r.kind for r in charts.collect()} >= {"histogram", "category"}
+
+
+def test_converted_dates_are_stored_and_counted(spark):
+    path = f"{output_dir(spark, 'test')}/dates"
+    _, stats = K.clean_dates(_orders(spark), ["order_date"], path)
+    assert [tuple(r) for r in stats.collect()] == [("order_date", 4, 3, 75.0)]
+    assert spark.read.parquet(path).where("order_date is not null").count() == 3
