@@ -184,3 +184,11 @@ def test_joined_rows_are_grouped_where_they_lie(spark):
         assert found.count() == joined.select(columns).distinct().count() and found.agg(F.sum("copies")).first()[0] == joined.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_small_prediction_model_moves_no_rows(spark):
+    table = spark.range(400).selectExpr("concat('p', id % 4) AS product", "IF(id % 10 = 0, NULL, concat('c', id % 4)) AS category")
+    filled = I.apply_conditional(table, "category", "product")
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert filled.where("category = concat('c', substring(product, 2))").count() == 400 and filled.where("_filled_category").count() == 40
