@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqengine.operators.columns import as_text, q
+from dqengine.session import output_dir
+from dqengine.sources.tables import write_and_read
 
 PAGE_SIZE = 20
 
@@ -65,9 +67,9 @@ def preview(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
 def latest_versions(df: DataFrame, key: str, version: str, smallest: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: the row with the greatest version column, and versions = distinct rows of that key.
 
-    Columns in `smallest` take the smallest value of all the key's rows instead.
+    Columns in `smallest` take the smallest value of all the key's rows instead. Rows are moved once, to their key.
     """
-    distinct = df.dropDuplicates()
+    distinct = df.repartition(q(key)).dropDuplicates()
     row = F.max_by(F.struct(*[q(c) for c in df.columns]), q(version))
     agg = distinct.groupBy(q(key).alias("_k")).agg(row.alias("_r"), F.count(F.lit(1)).alias("versions"),
                                                      *[F.min(q(c)).alias(f"_min_{c}") for c in smallest])
@@ -75,22 +77,22 @@ def latest_versions(df: DataFrame, key: str, version: str, smallest: tuple[str,
 
 
 def merge_latest(spark: SparkSession, target: str, incoming: DataFrame, key: str, version: str,
-                 smallest: tuple[str, ...] = ()) -> str:
+                 smallest: tuple[str, ...] = ()) -> DataFrame:
     """Upsert incoming rows into a versioned Parquet table keyed by `key`, keeping the latest `version`.
 
     The table lives in numbered folders below target; a merge reads the current version, unions the
     incoming rows, keeps the latest row per key (an older row never replaces a newer one; equal rows
-    collapse, so replaying the same input changes nothing) and writes the next version. Returns its path.
+    collapse, so replaying the same input changes nothing) and writes the next version. Returns the
+    latest_versions of the incoming rows alone, which are stored before they are merged.
     """
+    latest = write_and_read(latest_versions(incoming, key, version, smallest), f"{output_dir(spark, 'merged_rows')}/incoming")
     current = _current_version(spark, target)
-    merged = incoming.select(*[q(c) for c in incoming.columns])
+    merged = latest.drop("versions")
     if current is not None:
         existing = spark.read.parquet(current).select(*[q(c) for c in incoming.columns])
-        merged = existing.unionByName(merged)
-    latest = latest_versions(merged, key, version, smallest).drop("versions")
-    nxt = f"{target.rstrip('/')}/version={_version_number(current) + 1:06d}"
-    latest.write.mode("errorifexists").parquet(nxt)
-    return nxt
+        merged = latest_versions(existing.unionByName(merged), key, version, smallest).drop("versions")
+    merged.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/version={_version_number(current) + 1:06d}")
+    return latest
 
 
 def _version_number(path: str | None) -> int:

@@ -67,6 +67,21 @@ def test_merge_latest_keeps_newest_and_ignores_replays(spark):
     assert {r["order_id"]: r["status"] for r in CAT.read_latest(spark, target).collect()} == {"o1": "early", "o2": "x"}
 
 
+def test_latest_versions_move_rows_once(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [("o1", "early", t1), ("o1", "early", t1), ("o1", "late", t2), ("o2", None, t1)]
+    latest = CAT.latest_versions(spark.createDataFrame(rows, "order_id string, status string, ingested_at timestamp"), "order_id", "ingested_at")
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in latest.collect()} == {("o1", "late", t2, 2), ("o2", None, t1, 1)}
+
+
+def test_merge_returns_the_latest_of_the_incoming_rows(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "orders")
+    rows = [spark.createDataFrame([("o1", s, dt.datetime(2024, m, 1))], "order_id string, status string, ingested_at timestamp") for s, m in (("late", 2), ("early", 1))]
+    assert [CAT.merge_latest(spark, target, r, "order_id", "ingested_at").first()["status"] for r in rows] == ["late", "early"]
+    assert CAT.read_latest(spark, target).first()["status"] == "late"
+
+
 def test_late_rows_count_and_a_named_run_goes_on(spark, sf0001, tmp_path):
     """The table as four shuffled part files, one read per batch, gives what the whole table gives."""
     orders = read_table(spark, sf0001, "shop_orders")
