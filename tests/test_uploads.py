@@ -2,10 +2,13 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from dqengine.operators import forms, uploads
+from dqengine.plans import uploads as plans
+from dqengine.session import shared_dir
 from dqengine.sources import writers as W
 from dqengine.sources.delimited import read_delimited
 
@@ -93,3 +96,15 @@ def test_named_batch_goes_on_with_files_not_yet_ok(spark, tmp_path, groups):
     first = sorted(tuple(r) for r in batch_clean_files(spark, str(tmp_path), run, groups).collect())
     assert [(r[0], r[2]) for r in first] == [(1, "ok"), (2, "error"), (3, "error")]
     assert sorted(tuple(r) for r in batch_clean_files(spark, str(tmp_path), run, groups).collect()) == first
+
+
+def test_rules_files_are_written_by_several_tasks(spark, tmp_path):
+    schema = ("file_id bigint, no_negative_cols array<string>, range_rules array<struct<column:string,min:double,max:double>>, flag_only boolean, "
+              "identifier_cols array<string>, required_cols array<string>, dataset_description string")
+    rows = [(i, ["price"], None, False, ["id"], None, f"form {i}") for i in range(40)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "upload_forms.parquet"))
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob("dqengine/form_rules/*"))
+    assert plans.rules_from_upload_form(spark, str(tmp_path)).count() == 80
+    (out,) = set(Path(shared_dir(spark).removeprefix("file:")).glob("dqengine/form_rules/*")) - before
+    files = list(out.glob("files/file_id=*/part-*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
