@@ -8,11 +8,11 @@ partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.functions.dates import has_date_digits, has_month_word, parse_datetime_lenient
-from dqengine.functions.numbers import PLAIN_NUMBER_RE, is_plain_integer, is_plain_number, parse_number_lenient
+from dqengine.functions.numbers import is_plain_integer, is_plain_number, parse_number_lenient
 from dqengine.operators.quantiles import exact_percentiles
 from dqengine.operators.columns import (as_text, dtype_name, long_values, numeric_columns,
                                         one_row_to_long, q, string_columns, top_k_per_group)
@@ -146,6 +146,14 @@ def distinct_counts_approx(df: DataFrame, lg_k: int = 12, threshold: int = 50) -
     return out.withColumn("low_cardinality", F.col("estimate") <= threshold)
 
 
+# What a text reads as, from the narrowest storage type to the widest.
+INTEGER, NUMBER, OTHER_TEXT = 0, 1, 2
+
+
+def _number_kind(v: Column) -> Column:
+    return F.when(v.isNull(), F.lit(None)).when(~is_plain_number(v), OTHER_TEXT).when(is_plain_integer(v), INTEGER).otherwise(NUMBER)
+
+
 def infer_storage_types(df: DataFrame) -> DataFrame:
     """Storage type per column: string columns whose values are all integers -> bigint, all plain numbers ->
     double, else string; non_numeric counts non-null values that are not plain numbers."""
@@ -153,18 +161,15 @@ def infer_storage_types(df: DataFrame) -> DataFrame:
     aggs = []
     for i, c in enumerate(names):
         if dtype_name(df, c) == "string":
-            v = q(c)
-            aggs += [F.count(v).alias(f"_nn{i}"),
-                     F.count_if(v.isNotNull() & ~v.rlike(PLAIN_NUMBER_RE)).alias(f"_nonnum{i}"),
-                     F.count_if(v.isNotNull() & ~is_plain_integer(v)).alias(f"_nonint{i}")]
-    row = df.agg(*aggs) if aggs else df.limit(1).select(F.lit(1).alias("_"))
+            aggs += [F.max(f"_kind{i}").alias(f"_widest{i}"), F.count_if(F.col(f"_kind{i}") == OTHER_TEXT).alias(f"_nonnum{i}")]
+    kinds = df.select(*[_number_kind(q(c)).alias(f"_kind{i}") for i, c in enumerate(names) if dtype_name(df, c) == "string"])
+    row = kinds.agg(*aggs) if aggs else df.limit(1).select(F.lit(1).alias("_"))
     per = {}
     for i, c in enumerate(names):
         if dtype_name(df, c) == "string":
-            nn, nonnum, nonint = F.col(f"_nn{i}"), F.col(f"_nonnum{i}"), F.col(f"_nonint{i}")
-            dt = (F.when(nn == 0, "string").when(nonint == 0, "bigint").when(nonnum == 0, "double")
-                  .otherwise("string"))
-            per[c] = {"datatype": dt, "non_numeric": nonnum}
+            widest = F.col(f"_widest{i}")
+            dt = F.when(widest == INTEGER, "bigint").when(widest == NUMBER, "double").otherwise("string")
+            per[c] = {"datatype": dt, "non_numeric": F.col(f"_nonnum{i}")}
         else:
             per[c] = {"datatype": F.lit(dtype_name(df, c)), "non_numeric": F.lit(0)}
     return one_row_to_long(row, per, names, {"datatype": "string", "non_numeric": "bigint"})

@@ -103,3 +103,8 @@ def test_loaded_text_loses_white_space_only_at_its_ends(spark):
     values = ["\t a b \r\n", "a  ", "a \u0085", " ''x", "' x", " \n", "' N/A", "'N/A ", None]
     df = normalize_nulls(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string"))
     assert [r.v for r in df.orderBy("i").collect()] == ["a b", "a  ", "a \u0085", "x", " x", None, " N/A", None, None]
+
+
+def test_loading_trims_every_text_once(spark):
+    plan = normalize_nulls(spark.range(3).select(F.col("id").cast("string").alias("s")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("ltrim(") == 1

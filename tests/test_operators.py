@@ -192,3 +192,10 @@ def test_a_small_prediction_model_moves_no_rows(spark):
     plan = filled._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert filled.where("category = concat('c', substring(product, 2))").count() == 400 and filled.where("_filled_category").count() == 40
+
+
+def test_storage_type_of_mixed_numbers(spark):
+    rows = [("1", "1", "1", None, "99999999999999999999"), ("-2", "2.5e3", "x", None, "+7"), (None, ".5", "3", None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
+    got = {r["column_name"]: (r["datatype"], r["non_numeric"]) for r in P.infer_storage_types(df).collect()}
+    assert got == {"a": ("bigint", 0), "b": ("double", 0), "c": ("string", 1), "d": ("string", 0), "e": ("double", 0)}
