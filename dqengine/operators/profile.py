@@ -8,7 +8,7 @@ partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqengine.functions.dates import has_date_digits, has_month_word, parse_datetime_lenient
@@ -22,13 +22,26 @@ def _pct(part, total, digits):
     return F.when(total > 0, F.bround(part * 100.0 / total, digits)).otherwise(F.lit(0.0))
 
 
+# Values are counted by this many leading bits of their hash when samples are chosen.
+HASH_RANGE_BITS = 10
+
+
 def distinct_and_samples(df: DataFrame, k: int, cols: list[str] | None = None) -> DataFrame:
-    """Per column: exact number of distinct non-null values and up to k of them as text."""
+    """Per column: exact number of distinct non-null values and up to k of them as text.
+
+    The samples are the values with the smallest hashes. Values are counted by ranges of their hash, and only the lowest
+    ranges that hold k values are sorted.
+    """
     pairs = long_values(df, cols).distinct()
-    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    samples = (top_k_per_group(pairs, "column_name", [F.xxhash64("value"), F.col("value")], k)
+    hash_range = F.shiftright(F.xxhash64("value"), 64 - HASH_RANGE_BITS)
+    ranges = pairs.groupBy("column_name", hash_range.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    below = F.sum("_n").over(Window.partitionBy("column_name").orderBy("_range")) - F.col("_n")
+    counts = ranges.withColumn("_below", below).groupBy("column_name").agg(
+        F.sum("_n").alias("distinct_count"), F.max(F.when(F.col("_below") < k, F.col("_range"))).alias("_last"))
+    low = pairs.join(F.broadcast(counts.select("column_name", "_last")), "column_name").where(hash_range <= F.col("_last"))
+    samples = (top_k_per_group(low, "column_name", [F.xxhash64("value"), F.col("value")], k)
                .groupBy("column_name").agg(F.collect_list("value").alias("samples")))
-    return counts.join(samples, "column_name", "full")
+    return counts.drop("_last").join(samples, "column_name", "full")
 
 
 # Column types that get numeric range, mean and negative counts in a profile.

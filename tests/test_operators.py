@@ -194,6 +194,15 @@ def test_a_small_prediction_model_moves_no_rows(spark):
     assert filled.where("category = concat('c', substring(product, 2))").count() == 400 and filled.where("_filled_category").count() == 40
 
 
+def test_profile_sorts_only_the_lowest_hashes_for_samples(spark):
+    df = spark.range(20000).select(F.concat(F.lit("v"), "id").alias("many"), F.concat(F.lit("w"), F.col("id") % 3).alias("few"), F.lit(None).cast("string").alias("none"))
+    got = {r["column_name"]: r for r in P.distinct_and_samples(df, 8).collect()}
+    lowest = [r["many"] for r in df.orderBy(F.xxhash64("many"), "many").limit(8).collect()]
+    assert got.keys() == {"many", "few"}
+    assert got["many"]["distinct_count"] == 20000 and sorted(got["many"]["samples"]) == sorted(lowest)
+    assert got["few"]["distinct_count"] == 3 and sorted(got["few"]["samples"]) == ["w0", "w1", "w2"]
+
+
 def test_storage_type_of_mixed_numbers(spark):
     rows = [("1", "1", "1", None, "99999999999999999999"), ("-2", "2.5e3", "x", None, "+7"), (None, ".5", "3", None, None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
