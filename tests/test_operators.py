@@ -208,3 +208,8 @@ def test_storage_type_of_mixed_numbers(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     got = {r["column_name"]: (r["datatype"], r["non_numeric"]) for r in P.infer_storage_types(df).collect()}
     assert got == {"a": ("bigint", 0), "b": ("double", 0), "c": ("string", 1), "d": ("string", 0), "e": ("double", 0)}
+
+
+def test_mode_is_the_smallest_of_the_most_frequent(spark):
+    df = spark.createDataFrame([("b", "x", None), ("b", "y", None), ("a", None, None), ("a", "z", None), ("c", None, None)], "s string, t string, u string")
+    assert I.column_modes(df, ["s", "t", "u"]) == {"s": "a", "t": "x", "u": None}
