@@ -13,11 +13,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.llm.prefilter import text_key, without
+from dqengine.llm.shingles import text_parts
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -27,6 +28,7 @@ BLOCK_CHARS = 400_000
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 RESULT = "n_words long, spans array<struct<first:long,last:long,start:long,end:long>>, item_ids array<string>"
+_SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in ("first", "last", "start", "end")]))
 
 
 def words(text: str | None) -> list[bytes]:
@@ -83,23 +85,25 @@ def _merged(runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int,
     return out
 
 
-def _finder(items: list[tuple[str | None, str | None]]):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _finder(items: list[tuple[str | None, str | None]], keep_text: bool):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = ahocorasick.Automaton()
         for window, ids in windows(items).items():
             automaton.add_word(window, (window.count(" ") - 1, ids))
         if len(automaton):
             automaton.make_automaton()
-        for pdf in batches:
-            texts = pdf["text"].tolist()
+        for part in text_parts(batches):
+            texts = part["text"].to_pylist()
             found = scan(texts, automaton) if len(automaton) else ((len(words(t)), [], set()) for t in texts)
-            rows = [(n, _offsets(text, runs), [i for i in ids if i is not None])
+            rows = [(n, _offsets(text, runs), {i for i in ids if i is not None})
                     for text, (n, runs, ids) in zip(texts, found, strict=True)]
-            if "spans" in pdf:
-                rows = [(n, _merged(spans + [tuple(s.values()) for s in before]), sorted({*ids, *known}))
-                        for (n, spans, ids), before, known in zip(rows, pdf["spans"], pdf["item_ids"], strict=True)]
-            yield pdf.assign(n_words=[r[0] for r in rows], spans=[[dict(zip(("first", "last", "start", "end"), s, strict=True)) for s in r[1]] for r in rows],
-                             item_ids=[sorted(r[2]) for r in rows])
+            if "spans" in part.schema.names:
+                rows = [(n, _merged(spans + [tuple(s.values()) for s in before]), ids.union(known))
+                        for (n, spans, ids), before, known in zip(rows, part["spans"].to_pylist(), part["item_ids"].to_pylist(), strict=True)]
+            spans = [[dict(zip(("first", "last", "start", "end"), s, strict=True)) for s in r[1]] for r in rows]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part["doc_id"], **({"text": part["text"]} if keep_text else {}), "n_words": pa.array([r[0] for r in rows], pa.int64()),
+                "spans": pa.array(spans, _SPANS), "item_ids": pa.array([sorted(r[2]) for r in rows], pa.list_(pa.string()))})
     return find
 
 
@@ -123,10 +127,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     path = output_dir(docs.sparkSession, "benchmark_passages")
     for k in range(count):
         block = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).collect()]
-        found = found.mapInPandas(_finder(block), f"doc_id {kept}, text string, {RESULT}")
-        if k + 1 < count:
+        more = k + 1 < count
+        found = found.mapInArrow(_finder(block, more), f"doc_id {kept}, {'text string, ' if more else ''}{RESULT}")
+        if more:
             found = write_and_read(found, f"{path}/block{k}")
-    return found.drop("text")
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqengine.llm.components import components
 from dqengine.llm.prefilter import likely_in, text_key, without
-from dqengine.llm.shingles import blocks, mix, shingle_sets
+from dqengine.llm.shingles import mix, shingle_sets, text_parts
 from dqengine.plans.common import write_and_read
 from dqengine.session import output_dir
 
@@ -69,23 +70,20 @@ def _digest(members: np.ndarray) -> bytes:
     return hashlib.blake2b(members.tobytes(), digest_size=16).digest()
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        texts = pdf["text"].tolist()
-        for first, end in blocks(texts):
-            sets = shingle_sets(texts[first:end])
-            yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[first:end], "key": pdf["key"].iloc[first:end], "n_shingles": [len(s) for s in sets],
-                                "node": [_digest(s) if len(s) else None for s in sets],
-                                "signature": [row.tobytes() for row in signatures(sets)]})
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_parts(batches):
+        sets = shingle_sets(part["text"].to_pylist())
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": part["doc_id"], "key": part["key"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "node": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
+            "signature": pa.array([row.tobytes() for row in signatures(sets)], pa.binary())})
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        texts = pdf["text"].tolist()
-        for first, end in blocks(texts):
-            sets = shingle_sets(texts[first:end])
-            yield pd.DataFrame({"node": [_digest(s) for s in sets], "doc_id": pdf["doc_id"].iloc[first:end].to_numpy(),
-                                "members": [_packed(s) for s in sets]})
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_parts(batches):
+        sets = shingle_sets(part["text"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"node": pa.array([_digest(s) for s in sets], pa.binary()), "doc_id": part["doc_id"],
+                                          "members": pa.array([_packed(s) for s in sets], pa.binary())})
 
 
 def _packed(members: np.ndarray) -> bytes:
@@ -175,7 +173,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """near_duplicates for docs (doc_id, text, key), with the key."""
     path = output_dir(docs.sparkSession, "near_duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = write_and_read(docs.mapInPandas(_signed, f"doc_id {id_type}, key string, n_shingles long, node binary, signature binary"), f"{path}/signed")
+    signed = write_and_read(docs.mapInArrow(_signed, f"doc_id {id_type}, key string, n_shingles long, node binary, signature binary"), f"{path}/signed")
     nodes = write_and_read(signed.where("node is not null and doc_id is not null").groupBy("node")
                            .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count("*").alias("copies")),
                            f"{path}/nodes")
@@ -192,7 +190,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
                              f"{path}/buckets")
     members = write_and_read(banded.join(buckets, "bucket"), f"{path}/members")
     # A few documents too many get their sets here; they drop out when sets meet the members they belong to.
-    sets = _once(write_and_read(likely_in(docs, "doc_id", members.select("doc_id")).mapInPandas(
+    sets = _once(write_and_read(likely_in(docs, "doc_id", members.select("doc_id")).mapInArrow(
         _members, f"node binary, doc_id {id_type}, members binary"), f"{path}/sets"), f"{path}/sets_once")
 
     shared = (F.col("size") > BLOCK) & (F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < SHARED)

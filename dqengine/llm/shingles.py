@@ -9,9 +9,11 @@ has one shingle, the whole sequence; a null or blank text has none.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -120,3 +122,16 @@ def blocks(texts: Sequence[str | None], chars: int = 1 << 20):
         held += n
     if first < len(texts):
         yield first, len(texts)
+
+
+def text_parts(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts with about `size` bytes in their text column (one longer text may end a part).
+
+    A task that works on parts holds few texts as Python strings at a time, however many rows come in a batch.
+    """
+    for batch in batches:
+        held = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(held // size)) + 1).tolist(), len(held)]
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > first:
+                yield batch.slice(first, end - first)

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from dqengine.llm import decontamination, fingerprints
@@ -51,6 +52,16 @@ def test_passages_match_brute_force(spark, monkeypatch):
             assert [split(text[s["start"]:s["end"]]) for s in row.spans] == [split(text)[s["first"]:s["last"]] for s in row.spans]
 
 
+def test_passages_are_looked_for_in_small_parts_and_texts_are_not_sent_back():
+    texts = ["so it is said here " * 5_000, None, "", *["so it is said here " * 500] * 300]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+    found = list(decontamination._finder([("7", "it is said")], keep_text=False)(iter([batch])))
+    assert len(found) > 2 and all("text" not in part.schema.names for part in found)
+    rows = [row for part in found for row in part.to_pylist()]
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    assert [len(r["spans"]) for r in rows] == [5_000, 0, 0, *[500] * 300]
+
+
 def test_clean_documents_stay(spark):
     docs = spark.createDataFrame([(1, "so it is said here"), (2, "nothing of it"), (None, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "It is said")], "item_id long, text string")
