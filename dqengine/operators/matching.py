@@ -65,16 +65,24 @@ def match_rows(before: DataFrame, after: DataFrame, label: str, columns: list[st
     Every row stands once in the result; one without a partner has null on the other side and in `changed`,
     which otherwise names the columns that differ, ascending. Null equals null. Of a content found n times before
     and m times after, min(n, m) pairs are made. Other partners differ in at most `most_changed` columns, half of
-    all unless given. The label, unique and not null in each table, only names the rows.
+    all unless given. The label, unique and not null in each table, only names the rows. The tables are read twice
+    if some content stands in one of them more than once.
     """
     path = output_dir(before.sparkSession, "matching")
     most_changed = len(columns) // 2 if most_changed is None else most_changed
     cells = F.array(*[F.xxhash64(q(c)) for c in columns]).alias("cells")
     rows = before.select(F.lit(False).alias("is_after"), q(label).alias("label"), cells).unionByName(
         after.select(F.lit(True).alias("is_after"), q(label).alias("label"), cells))
-    met = write_and_read(_numbered(write_and_read(rows, f"{path}/rows")).groupBy("cells", "number").agg(
-        F.max(F.when(~F.col("is_after"), F.col("label"))).alias("label_before"),
-        F.max(F.when(F.col("is_after"), F.col("label"))).alias("label_after")), f"{path}/equal")
+    # Most contents stand at most once in each table. Only the rows of the others have to be told apart by a number.
+    labels = [F.max(F.when(~F.col("is_after"), F.col("label"))).alias("label_before"), F.max(F.when(F.col("is_after"), F.col("label"))).alias("label_after")]
+    contents = rows.groupBy("cells").agg(F.greatest(F.count_if("is_after"), F.count_if(~F.col("is_after"))).alias("copies"), *labels)
+    is_done = F.col("label_before").isNotNull() & F.col("label_after").isNotNull() & (F.col("copies") == 1)
+    contents = write_and_read(contents.withColumn("cells", F.when(~is_done, F.col("cells"))), f"{path}/contents")
+    met = contents.where("copies = 1").drop("copies")
+    repeated = write_and_read(contents.where("copies > 1").select("cells"), f"{path}/repeated")
+    if not repeated.isEmpty():
+        copies = write_and_read(rows.join(repeated, "cells", "left_semi").select(*rows.columns), f"{path}/copies")
+        met = met.unionByName(write_and_read(_numbered(copies).groupBy("cells", "number").agg(*labels).drop("number"), f"{path}/equal"))
     paired = met.where("label_before IS NOT NULL AND label_after IS NOT NULL").select(
         "label_before", "label_after", F.array().cast("array<string>").alias("changed"))
     alone = write_and_read(met.where("label_before IS NULL OR label_after IS NULL").select(

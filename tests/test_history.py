@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+from dqengine.operators import matching
 from dqengine.operators.growing_profile import PERCENTILES, profile_deliveries, profile_so_far
 from dqengine.operators.history import add_versions, change_history
 from dqengine.operators.matching import match_rows
@@ -105,3 +106,14 @@ def test_rows_without_a_key_find_their_changed_versions(spark):
     empty = table(before).limit(0)
     assert match_rows(empty, empty, "id", names).isEmpty()
     assert {(r.label_before, r.changed) for r in match_rows(empty, table(after), "id", names).collect()} == {(None, None)}
+
+
+def test_contents_that_stand_once_are_paired_without_numbers(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(matching, "_numbered", lambda rows, number=matching._numbered: numbered.append(rows.count()) or number(rows))
+    before = [("a", "x", 1), ("b", "y", 2), ("c", None, 3), ("d", "z", 4), ("e", "z", 4)]
+    after = [("f", "x", 1), ("g", "y", 2), ("h", None, 3), ("i", "z", 4), ("j", "z", 4)]
+    tables = [spark.createDataFrame(rows, "id string, text string, number long") for rows in (before, after)]
+    pairs = {(r.label_before, r.label_after) for r in match_rows(*tables, "id", ["text", "number"]).collect()}
+    assert {("a", "f"), ("b", "g"), ("c", "h")} < pairs and len(pairs) == 5
+    assert numbered == [4]
